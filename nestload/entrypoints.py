@@ -335,3 +335,402 @@ def approx_distinct_properties(spark: SparkSession, tables_dir: str) -> DataFram
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median and 90th-percentile price per feed and city."""
     return reports.approx_price_quantiles(_listings(spark, tables_dir))
+
+
+# --- staging tables ---------------------------------------------------------------------------
+
+
+def _run_namespace(run_dir: str) -> str:
+    """A catalog namespace private to one run, so runs in one session never collide."""
+    return "staging_" + run_dir.rsplit("-", 1)[-1]
+
+
+def load_staging_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All listings normalised and upserted into eight fresh staging tables; row count per table."""
+    from nestload.plans import staging
+    from nestload.settings import new_run_dir
+
+    root = new_run_dir(spark, "staging")
+    namespace = _run_namespace(root)
+    staging.load_staging(spark, _listings(spark, tables_dir), namespace, root)
+    return staging.staging_row_counts(spark, namespace)
+
+
+def merge_or_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MLS rows loaded as batch A (before the split date), then B, then B again; the final table."""
+    from nestload.settings import new_run_dir
+
+    root = new_run_dir(spark, "mls")
+    namespace = _run_namespace(root)
+    listings = _listings(spark, tables_dir)
+    batches = [
+        listings.where(F.col("batch_date") < F.lit(SPLIT_DATE)),
+        listings.where(F.col("batch_date") >= F.lit(SPLIT_DATE)),
+        listings.where(F.col("batch_date") >= F.lit(SPLIT_DATE)),
+    ]
+    for part in batches:
+        rows = model.stage_mls(model.listing_base(part), keep_newest=True)
+        mg.merge_or_create(
+            spark, namespace, "mls", rows, model.staging_schema("mls"), model.STAGING_KEYS["mls"],
+            f"{root}/mls", dd.survivor_order(rows, model.NEWEST), namespace_location=root,
+        )
+    return spark.table(f"`{namespace}`.`mls`")
+
+
+def table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MLS staging rows written and registered as <namespace>.mls at a path; read back by name."""
+    from nestload.operators import tables
+    from nestload.settings import new_run_dir
+
+    root = new_run_dir(spark, "tables")
+    namespace = _run_namespace(root)
+    rows = model.stage_mls(model.listing_base(_listings(spark, tables_dir)))
+    tables.create_table(spark, namespace, "mls", rows, f"{root}/staging/mls", namespace_location=f"{root}/staging")
+    tables.ensure_namespace(spark, namespace)  # a second request for the namespace is harmless
+    return spark.table(f"`{namespace}`.`mls`")
+
+
+def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Existence and row count of the MLS table before and after it is created."""
+    from nestload.operators import tables
+    from nestload.settings import new_run_dir
+
+    root = new_run_dir(spark, "tables")
+    namespace = _run_namespace(root)
+    path = f"{root}/staging/mls"
+
+    def probe(label: str) -> DataFrame:
+        found = tables.reopen_table(spark, namespace, "mls", path)
+        if found is None:
+            return spark.range(1).select(
+                F.lit(label).alias("probe"), F.lit(False).alias("exists"), F.lit(None).cast("bigint").alias("row_count")
+            )
+        counted = found.agg(F.count(F.lit(1)).alias("row_count"))
+        return counted.select(F.lit(label).alias("probe"), F.lit(True).alias("exists"), "row_count")
+
+    # The 'before' probe is one row; it is taken now, before the table exists.
+    before = probe("before")
+    before_rows = before.collect()
+    rows = model.stage_mls(model.listing_base(_listings(spark, tables_dir)))
+    tables.create_table(spark, namespace, "mls", rows, path, namespace_location=f"{root}/staging")
+    after = probe("after")
+    return spark.createDataFrame(before_rows, before.schema).unionByName(after)
+
+
+def skip_empty_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scheduled (feed, batch date): listing rows, and whether the batch was written.
+
+    Each batch is one partition of a table written in a single job; a batch with
+    no rows gets no folder and no file.  The schedule is the scheduler history.
+    """
+    from nestload.plans import staging
+    from nestload.settings import new_run_dir
+
+    path = new_run_dir(spark, "batches")
+    listings = _listings(spark, tables_dir)
+    staging.write_batches_if_nonempty(listings, path, ["feed", "batch_date"])
+    schedule = (
+        read_table(spark, tables_dir, "run_log")
+        .select(F.col("endpoint").alias("feed"), F.col("logical_date").alias("batch_date"))
+        .distinct()
+    )
+    counts = listings.groupBy("feed", "batch_date").agg(F.count(F.lit(1)).alias("rows"))
+    schema = "feed string, batch_date date"
+    try:
+        landed = spark.read.schema(schema).parquet(path).select("feed", "batch_date").distinct()
+    except Exception:
+        landed = spark.createDataFrame([], schema)
+    landed = landed.withColumn("written", F.lit(True))
+    return (
+        schedule.join(counts, ["feed", "batch_date"], "left")
+        .join(landed, ["feed", "batch_date"], "left")
+        .select(
+            "feed", "batch_date",
+            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.col("written"), F.lit(False)).alias("written"),
+        )
+    )
+
+
+def staging_daily_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The properties table left by loading each batch date in turn, a later day replacing matched rows."""
+    from nestload.plans import staging
+
+    rows = staging.daily_property_rows(_listings(spark, tables_dir))
+    within_day = [
+        F.col(model.NEWEST).desc_nulls_last(),
+        F.col("prop_status").asc_nulls_last(),
+        F.col("last_update").asc_nulls_last(),
+    ]
+    keys = model.STAGING_KEYS["properties"]
+    return staging.latest_rows_by_day(rows, keys, "batch_date", within_day).select(
+        *keys, "prop_status", "last_update", "batch_date"
+    )
+
+
+# --- API payloads: fetch, raw zone, documents and records ---------------------------------------
+
+CUTOFF_EXAMPLE = dt.datetime(2022, 4, 15, 0, 5, 0)
+BATCH_EXAMPLE = (dt.date(2022, 4, 15), "list-for-sale")
+# Replay waits are scaled down: the recorded API answers instantly.
+REPLAY_BACKOFF_SECONDS = 0.001
+REPLAY_RATE_LIMIT = 5000.0
+
+
+def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "fetch_requests")
+
+
+def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "fetch_responses")
+
+
+def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted bodies with endpoint and batch date: request_id, endpoint, batch_date, body."""
+    from nestload.sources.responses import accepted_with_batch
+
+    return accepted_with_batch(_requests(spark, tables_dir), _responses(spark, tables_dir))
+
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of every accepted object body: request_id, endpoint, batch_date, pos, record."""
+    from nestload.sources.documents import unwrap_records
+
+    return unwrap_records(_accepted(spark, tables_dir), ["request_id", "endpoint", "batch_date"])
+
+
+def _land_accepted(spark: SparkSession, tables_dir: str, purpose: str) -> str:
+    from nestload.settings import new_run_dir
+    from nestload.sources.raw_zone import land_payloads
+
+    root = new_run_dir(spark, purpose) + "/raw"
+    land_payloads(_accepted(spark, tables_dir), root)
+    return root
+
+
+def api_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every planned request run against the recorded API, up to five attempts each."""
+    from nestload.sources import api
+
+    requests = api.with_recorded_attempts(_requests(spark, tables_dir), _responses(spark, tables_dir))
+    return api.fetch(
+        requests,
+        api.ReplayTransport(),
+        parallelism=spark.sparkContext.defaultParallelism,
+        rate_limit=REPLAY_RATE_LIMIT,
+        backoff_base=REPLAY_BACKOFF_SECONDS,
+    )
+
+
+def fetch_and_land_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch every planned request, keep the outcomes, and land each 200 body in the raw zone."""
+    from nestload.plans import ingest
+    from nestload.settings import new_run_dir
+    from nestload.sources import api
+
+    run = new_run_dir(spark, "fetch")
+    requests = api.with_recorded_attempts(_requests(spark, tables_dir), _responses(spark, tables_dir))
+    return ingest.fetch_and_land(
+        spark, requests, api.ReplayTransport(), run,
+        parallelism=spark.sparkContext.defaultParallelism,
+        rate_limit=REPLAY_RATE_LIMIT, backoff_base=REPLAY_BACKOFF_SECONDS,
+    )
+
+
+def raw_landing_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted payloads landed twice in the raw zone, then read back file by file."""
+    from nestload.sources.raw_zone import land_payloads, scan_zone
+
+    root = _land_accepted(spark, tables_dir, "landing")
+    land_payloads(_accepted(spark, tables_dir), root)
+    return scan_zone(spark, root).select("batch_date", "feed", "request_id", "body")
+
+
+def raw_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw-zone files decompressed and parsed without a schema: kind and record count per file."""
+    from nestload.sources.documents import parse_documents
+    from nestload.sources.raw_zone import scan_zone
+
+    files = parse_documents(scan_zone(spark, _land_accepted(spark, tables_dir, "rawscan")))
+    bare = F.from_json(F.col("body"), "array<string>")
+    n_records = (
+        F.when(F.col("kind") == "object", F.size("records"))
+        .when(F.col("kind") == "array", F.size(bare))
+    )
+    n_records = F.when(n_records >= 0, n_records)
+    return files.select("request_id", "batch_date", "feed", "kind", n_records.cast("int").alias("n_records"))
+
+
+def batch_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One day of one feed read from the raw zone, listing only that partition's folder."""
+    from nestload.sources.raw_zone import scan_batch
+
+    root = _land_accepted(spark, tables_dir, "batchscan")
+    day, endpoint = BATCH_EXAMPLE
+    return scan_batch(spark, root, day, endpoint).select("request_id", "body")
+
+
+def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records under the data key of every accepted object body, with positions."""
+    from nestload.sources.documents import record_field_text
+
+    recs = _records(spark, tables_dir)
+    return recs.select("request_id", "pos", record_field_text("record", "property_id").alias("property_id"), "record")
+
+
+def incremental_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose parsed last_update is strictly after the example cutoff."""
+    from nestload.sources.documents import with_record_facts
+
+    facts = with_record_facts(_records(spark, tables_dir))
+    return facts.where(F.col("last_update_ts") > F.lit(CUTOFF_EXAMPLE).cast("timestamp_ntz")).select(
+        "request_id", "pos", "property_id", "last_update_ts"
+    )
+
+
+def explode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed records of every accepted envelope; a wrongly typed field reads as null."""
+    from nestload.sources.documents import read_typed
+
+    typed = read_typed(_records(spark, tables_dir), model.listing_schema())
+    return typed.select("request_id", "pos", "typed.property_id", "typed.price")
+
+
+def typed_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records read against the declared listing schema; records with a wrongly typed field are left out."""
+    from nestload.sources.documents import read_typed
+
+    typed = read_typed(_records(spark, tables_dir), model.listing_schema())
+    return typed.where(~F.col("schema_mismatch")).select(
+        "request_id", "pos", "typed.property_id", "typed.price", "typed.beds", "typed.last_update",
+        F.size("typed.agents").alias("agent_count"),
+        F.size("typed.photos").alias("photo_total"),
+    ).withColumn("agent_count", F.when(F.col("agent_count") >= 0, F.col("agent_count"))).withColumn(
+        "photo_total", F.when(F.col("photo_total") >= 0, F.col("photo_total"))
+    )
+
+
+def bad_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined documents and records, written to a side location, with good records loaded apart."""
+    from nestload.plans import ingest
+    from nestload.settings import new_run_dir
+
+    run = new_run_dir(spark, "quarantine")
+    split = ingest.split_good_and_quarantine(_accepted(spark, tables_dir), model.listing_schema())
+    return ingest.write_split(spark, split, run).select("request_id", "pos", "reason", "raw")
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined items per batch date, endpoint and reason."""
+    from nestload.plans import ingest
+
+    split = ingest.split_good_and_quarantine(_accepted(spark, tables_dir), model.listing_schema())
+    return split.quarantine.groupBy("batch_date", "endpoint", "reason").agg(F.count(F.lit(1)).alias("n_items"))
+
+
+def canonical_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical JSON text of every record."""
+    return _records(spark, tables_dir).select("request_id", "pos", fn.canonical_json("record").alias("canonical"))
+
+
+def cdc_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stable 60-bit fingerprint of every record's canonical JSON."""
+    return _records(spark, tables_dir).select(
+        "request_id", "pos", fn.cdc_fingerprint(fn.canonical_json("record")).alias("fingerprint")
+    )
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level record fields the declared listing schema does not know."""
+    keys = _records(spark, tables_dir).select("batch_date", F.explode(F.json_object_keys("record")).alias("field"))
+    unknown = keys.where(~F.col("field").isin(model.listing_fields()))
+    return unknown.groupBy("field").agg(
+        F.count(F.lit(1)).alias("n_records"), F.min("batch_date").alias("first_batch_date")
+    )
+
+
+def fetch_attempt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, successes, failures, attempts and retries per endpoint and batch date."""
+    from nestload.sources.responses import attempt_outcomes
+
+    out = attempt_outcomes(_requests(spark, tables_dir), _responses(spark, tables_dir))
+    return out.groupBy("endpoint", "batch_date").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(F.col("succeeded"), F.lit(1))).alias("succeeded"),
+        F.count(F.when(~F.col("succeeded"), F.lit(1))).alias("failed"),
+        F.sum("attempts").cast("bigint").alias("attempts_made"),
+        F.count(F.when(F.col("attempts") > 1, F.lit(1))).alias("retried"),
+        F.count(F.when(F.col("late_success"), F.lit(1))).alias("given_up_late"),
+    )
+
+
+def envelope_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surviving records put back into their envelopes, written to the preprocessed zone and read back."""
+    from nestload.plans import preprocess
+    from nestload.settings import new_run_dir
+    from nestload.sources.raw_zone import land_payloads, scan_zone
+
+    keep = ["request_id", "endpoint", "batch_date"]
+    docs = preprocess.rewrapped_documents(preprocess.record_facts(_accepted(spark, tables_dir)), keep)
+    root = new_run_dir(spark, "rewrite") + "/preprocessed"
+    land_payloads(docs, root)
+    doc = F.try_parse_json(F.col("body"))
+    props = F.try_variant_get(doc, "$.properties", "array<variant>")
+    return scan_zone(spark, root).select(
+        "request_id",
+        F.size(props).alias("n_records"),
+        F.transform(props, lambda r: F.try_variant_get(r, "$.property_id", "string")).alias("property_ids"),
+        F.try_variant_get(doc, "$.meta.build", "string").alias("meta_build"),
+    )
+
+
+def preprocess_raw_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed payloads preprocessed with each feed's cutoff from the run history; the kept records."""
+    from nestload.plans import ingest
+    from nestload.settings import new_run_dir
+
+    run = new_run_dir(spark, "preprocess")
+    raw = run + "/raw"
+    from nestload.sources.raw_zone import land_payloads
+
+    land_payloads(_accepted(spark, tables_dir), raw)
+    return ingest.preprocess_zone(
+        spark, raw, run + "/preprocessed", run + "/quarantine",
+        _requests(spark, tables_dir), read_table(spark, tables_dir, "run_log"),
+    )
+
+
+def backfill_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every successful run of the history replayed with its own cutoff; record counts per run."""
+    from nestload.plans import ingest
+    from nestload.settings import new_run_dir
+
+    run = new_run_dir(spark, "backfill")
+    return ingest.backfill_runs(
+        spark, _accepted(spark, tables_dir), read_table(spark, tables_dir, "run_log"), run + "/preprocessed"
+    )
+
+
+def daily_listings_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One daily run for all configured feeds: fetch, land, preprocess, typed read with quarantine, upsert."""
+    from nestload.plans import daily
+    from nestload.settings import new_run_dir
+    from nestload.sources import api
+
+    run = new_run_dir(spark, "daily")
+    requests = _requests(spark, tables_dir)
+    day = requests.agg(F.max("batch_date")).first()[0]
+    return daily.run_daily(
+        spark,
+        requests=api.with_recorded_attempts(requests, _responses(spark, tables_dir)),
+        transport=api.ReplayTransport(),
+        feed_config=read_table(spark, tables_dir, "feed_config"),
+        run_log=read_table(spark, tables_dir, "run_log"),
+        day=day,
+        root=run,
+        namespace=_run_namespace(run),
+        parallelism=spark.sparkContext.defaultParallelism,
+        rate_limit=REPLAY_RATE_LIMIT,
+        backoff_base=REPLAY_BACKOFF_SECONDS,
+        use_run_history=False,
+    )
