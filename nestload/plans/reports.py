@@ -84,7 +84,7 @@ def property_change_capture(listings: DataFrame) -> DataFrame:
     prev = F.lag("state").over(Window.partitionBy("property_id").orderBy("batch_date"))
     change = (
         F.when(prev.isNull(), F.lit("new"))
-        .when(prev == F.col("state"), F.lit("unchanged"))
+        .when(prev.eqNullSafe(F.col("state")), F.lit("unchanged"))
         .otherwise(F.lit("changed"))
     )
     return daily.select("property_id", "batch_date", "n_rows", change.alias("change"))
