@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -21,6 +22,7 @@ def load_staging(
     namespace: str,
     root: str,
     only: list[str] | None = None,
+    max_concurrent_loads: int = 8,
 ) -> dict[str, bool]:
     """Normalise listings and upsert all eight staging tables under ``root``.
 
@@ -30,24 +32,32 @@ def load_staging(
     its declared schema and upserted null-safely, or created when absent.  An
     empty batch leaves its table untouched.  Reloading the same listings leaves
     every table's rows unchanged.  Returns which tables were written.
+
+    The eight loads are independent, so they are submitted as concurrent Spark
+    jobs (one driver thread each) and share the cluster; a failure in any load
+    is raised after the others finish.
     """
     base = model.listing_base(listings).persist(StorageLevel.MEMORY_AND_DISK)
-    written = {}
+    batches = [b for b in model.staging_batches(base) if only is None or b.table in only]
+    tables.ensure_namespace(spark, namespace, root)
+
+    def load(batch: model.StagingBatch) -> bool:
+        return merge_or_create(
+            spark,
+            namespace,
+            batch.table,
+            batch.rows,
+            batch.schema,
+            batch.keys,
+            f"{root.rstrip('/')}/{batch.table}",
+            batch.survivor_order(),
+            namespace_location=root,
+        )
+
     try:
-        for batch in model.staging_batches(base):
-            if only is not None and batch.table not in only:
-                continue
-            written[batch.table] = merge_or_create(
-                spark,
-                namespace,
-                batch.table,
-                batch.rows,
-                batch.schema,
-                batch.keys,
-                f"{root.rstrip('/')}/{batch.table}",
-                batch.survivor_order(),
-                namespace_location=root,
-            )
+        with ThreadPoolExecutor(max_workers=max(1, min(len(batches), max_concurrent_loads))) as pool:
+            futures = {b.table: pool.submit(load, b) for b in batches}
+            written = {t: f.result() for t, f in futures.items()}
     finally:
         base.unpersist()
     return written
