@@ -23,7 +23,12 @@ def canonical_json(json_text: Column | str) -> Column:
     the hex letters of control-character escapes need lowering.  Text that is
     not JSON gives null.
     """
-    text = F.to_json(F.try_parse_json(_col(json_text)))
+    return canonical_variant_json(F.try_parse_json(_col(json_text)))
+
+
+def canonical_variant_json(variant: Column) -> Column:
+    """Canonical text of a parsed variant value (see ``canonical_json``)."""
+    text = F.to_json(variant)
     lowered = text
     for code in _HEX_LETTER_CONTROLS:
         lowered = F.regexp_replace(lowered, r"(?<!\\)((?:\\\\)*)\\u" + code, r"$1\\u" + code.lower())

@@ -297,8 +297,9 @@ def orphan_foreign_keys(base: DataFrame) -> DataFrame:
     """Null and dangling references from properties staging rows to their parent tables.
 
     One row per link: fk_column, null_refs, missing_refs, distinct_missing.
-    Parent keys are made distinct before the anti-join; adaptive execution
-    broadcasts a parent side only when its measured size is small.
+    References are counted per value before joining the distinct parent keys,
+    so the join sees one row per value; adaptive execution broadcasts a side
+    only when its measured size is small.
     """
     from nestload.plans import listing_model as model
 
@@ -312,14 +313,19 @@ def orphan_foreign_keys(base: DataFrame) -> DataFrame:
     parts = []
     for fk, parent in links:
         keys = parent.where(F.col(fk).isNotNull()).distinct().withColumn("_found", F.lit(True))
-        refs = props.select(F.col(fk).alias("ref"))
+        # Count references per value first: a hot value (a large office) becomes one
+        # row before the join, so no join task receives a large share of the rows.
+        refs = props.groupBy(F.col(fk).alias("ref")).agg(F.count(F.lit(1)).alias("n"))
         matched = refs.join(keys, F.col("ref") == keys[fk], "left")
         dangling = F.col("ref").isNotNull() & F.col("_found").isNull()
         parts.append(
             matched.agg(
-                F.count(F.when(F.col("ref").isNull(), F.lit(1))).alias("null_refs"),
-                F.count(F.when(dangling, F.lit(1))).alias("missing_refs"),
-                F.count_distinct(F.when(dangling, F.col("ref"))).alias("distinct_missing"),
-            ).select(F.lit(fk).alias("fk_column"), "null_refs", "missing_refs", "distinct_missing")
+                F.coalesce(F.sum(F.when(F.col("ref").isNull(), F.col("n"))), F.lit(0)).alias("null_refs"),
+                F.coalesce(F.sum(F.when(dangling, F.col("n"))), F.lit(0)).alias("missing_refs"),
+                F.count(F.when(dangling, F.lit(1))).alias("distinct_missing"),
+            ).select(
+                F.lit(fk).alias("fk_column"),
+                F.col("null_refs").cast("bigint"), F.col("missing_refs").cast("bigint"), "distinct_missing",
+            )
         )
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -38,6 +38,8 @@ def load_staging(
     is raised after the others finish.
     """
     base = model.listing_base(listings).persist(StorageLevel.MEMORY_AND_DISK)
+    # Fill the cache once, before the concurrent loads would each compute the base.
+    base.count()
     batches = [b for b in model.staging_batches(base) if only is None or b.table in only]
     tables.ensure_namespace(spark, namespace, root)
 
