@@ -273,8 +273,15 @@ def property_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Properties moving from one feed to another on a later date, per ordered feed pair."""
-    return reports.listing_status_transitions(_listings(spark, tables_dir), _feeds(spark, tables_dir))
+    """Properties moving from one feed to another on a later date, per ordered feed pair.
+
+    The feeds are the configured endpoints plus any other feed name present in the
+    listings (a handful of distinct names), so no transition is dropped.
+    """
+    listings = _listings(spark, tables_dir)
+    present = [r.feed for r in listings.select("feed").distinct().collect()]
+    feeds = list(dict.fromkeys(_feeds(spark, tables_dir) + sorted(f for f in present if f is not None)))
+    return reports.listing_status_transitions(listings, feeds)
 
 
 def price_reductions(spark: SparkSession, tables_dir: str) -> DataFrame:
