@@ -500,7 +500,7 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of every accepted object body: request_id, endpoint, batch_date, pos, record."""
+    """Every record of every accepted object body: request_id, endpoint, batch_date, pos, record, record_value."""
     from nestload.sources.documents import unwrap_records
 
     return unwrap_records(_accepted(spark, tables_dir), ["request_id", "endpoint", "batch_date"])
@@ -582,7 +582,7 @@ def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     from nestload.sources.documents import record_field_text
 
     recs = _records(spark, tables_dir)
-    return recs.select("request_id", "pos", record_field_text("record", "property_id").alias("property_id"), "record")
+    return recs.select("request_id", "pos", record_field_text("record_value", "property_id").alias("property_id"), "record")
 
 
 def incremental_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -637,13 +637,15 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def canonical_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical JSON text of every record."""
-    return _records(spark, tables_dir).select("request_id", "pos", fn.canonical_json("record").alias("canonical"))
+    return _records(spark, tables_dir).select(
+        "request_id", "pos", fn.canonical_variant_json(F.col("record_value")).alias("canonical")
+    )
 
 
 def cdc_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stable 60-bit fingerprint of every record's canonical JSON."""
     return _records(spark, tables_dir).select(
-        "request_id", "pos", fn.cdc_fingerprint(fn.canonical_json("record")).alias("fingerprint")
+        "request_id", "pos", fn.cdc_fingerprint(fn.canonical_variant_json(F.col("record_value"))).alias("fingerprint")
     )
 
 

@@ -12,47 +12,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
 
-from nestload.functions import canonical_json, cdc_fingerprint, document_kind, parse_timestamp_utc
+from nestload.functions import canonical_variant_json, cdc_fingerprint, document_kind, parse_timestamp_utc
 
 CORRUPT = "_corrupt_record"
 
 
 def parse_documents(docs: DataFrame, body: str = "body", data_key: str | None = "properties") -> DataFrame:
-    """Add ``kind`` ('object', 'array', 'scalar', 'invalid') and ``records``.
-
-    ``records`` is the array under ``data_key`` as the original JSON text of
-    each element (positions kept, non-object elements included), or the
-    document itself when ``data_key`` is None and it is a bare array.  A missing
-    key, a non-array value or an unparseable body gives null records, never an
-    error.
+    """Add ``kind`` ('object', 'array', 'scalar', 'invalid'), ``records`` and ``record_values``.
+
+    ``records`` is the array under ``data_key`` (or the document itself when
+    ``data_key`` is None and it is a bare array) as compact JSON text per element,
+    used for typed reads: it keeps whether a number was written as an integer.
+    ``record_values`` is the same array as variants parsed from the original
+    text, used for field access, canonical text and fingerprints: it keeps
+    numbers exactly as written.  Positions align; non-object elements are
+    included.  A missing key, a non-array value or an unparseable body gives
+    nulls, never an error.
     """
-    parsed = F.try_parse_json(F.col(body))
-    kind = document_kind(F.col(body), parsed)
+    # The parsed document is its own column so the parse runs once per document.
+    with_doc = docs.withColumn("_doc", F.try_parse_json(F.col(body)))
+    kind = document_kind(F.col(body), F.col("_doc"))
     if data_key is None:
         records = F.when(kind == "array", F.from_json(F.col(body), "array<string>"))
+        values = F.when(kind == "array", F.try_variant_get(F.col("_doc"), "$", "array<variant>"))
     else:
         envelope = F.from_json(F.col(body), f"`{data_key}` array<string>")
         records = F.when(kind == "object", envelope.getField(data_key))
-    return docs.withColumn("kind", kind).withColumn("records", records)
+        values = F.when(kind == "object", F.try_variant_get(F.col("_doc"), f"$.{data_key}", "array<variant>"))
+    return (
+        with_doc.withColumn("kind", kind)
+        .withColumn("records", records)
+        .withColumn("record_values", values)
+        .drop("_doc")
+    )
 
 
 def unwrap_records(docs: DataFrame, keep: list[str], data_key: str | None = "properties") -> DataFrame:
-    """One row per record of each document: ``keep`` columns, ``pos`` (0-based) and ``record`` (JSON text)."""
+    """One row per record of each document: ``keep`` columns, ``pos`` (0-based),
+    ``record`` (JSON text) and ``record_value`` (the element as a variant)."""
     parsed = parse_documents(docs, data_key=data_key)
-    return parsed.select(*keep, F.posexplode("records").alias("pos", "record")).withColumn(
-        "pos", F.col("pos").cast("int")
+    zipped = F.arrays_zip(F.col("records").alias("text"), F.col("record_values").alias("value"))
+    return parsed.select(*keep, F.posexplode(zipped).alias("pos", "r")).select(
+        *keep, F.col("pos").cast("int").alias("pos"), F.col("r.text").alias("record"), F.col("r.value").alias("record_value")
     )
 
 
-def record_field_text(record: Column | str, field: str) -> Column:
-    """A top-level field of a JSON record as text (numbers as their digits); null when absent."""
-    rec = F.col(record) if isinstance(record, str) else record
-    return F.try_variant_get(F.try_parse_json(rec), f"$.{field}", "string")
+def record_field_text(record_value: Column | str, field: str) -> Column:
+    """A top-level field of a record variant as text (numbers as their digits); null when absent."""
+    value = F.col(record_value) if isinstance(record_value, str) else record_value
+    return F.try_variant_get(value, f"$.{field}", "string")
 
 
-def with_record_facts(records: DataFrame, date_field: str = "last_update", record: str = "record") -> DataFrame:
+def with_record_facts(records: DataFrame, date_field: str = "last_update", record_value: str = "record_value") -> DataFrame:
     """Add ``property_id``, the raw ``date_text`` and its parse ``last_update_ts``."""
-    parsed = F.try_parse_json(F.col(record))
+    parsed = F.col(record_value)
     date_text = F.try_variant_get(parsed, f"$.{date_field}", "string")
     return (
         records.withColumn("property_id", F.try_variant_get(parsed, "$.property_id", "string"))
@@ -61,9 +74,9 @@ def with_record_facts(records: DataFrame, date_field: str = "last_update", recor
     )
 
 
-def with_fingerprint(records: DataFrame, record: str = "record") -> DataFrame:
+def with_fingerprint(records: DataFrame, record_value: str = "record_value") -> DataFrame:
     """Add ``canonical`` (canonical JSON text) and ``fingerprint`` (its stable 60-bit hash)."""
-    canon = canonical_json(F.col(record))
+    canon = canonical_variant_json(F.col(record_value))
     return records.withColumn("canonical", canon).withColumn("fingerprint", cdc_fingerprint(F.col("canonical")))
 
 
