@@ -511,7 +511,7 @@ def _land_accepted(spark: SparkSession, tables_dir: str, purpose: str) -> str:
     from nestload.sources.raw_zone import land_payloads
 
     root = new_run_dir(spark, purpose) + "/raw"
-    land_payloads(_accepted(spark, tables_dir), root)
+    land_payloads(_accepted(spark, tables_dir).where(F.col("body").isNotNull()), root)
     return root
 
 
@@ -549,7 +549,7 @@ def raw_landing_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     from nestload.sources.raw_zone import land_payloads, scan_zone
 
     root = _land_accepted(spark, tables_dir, "landing")
-    land_payloads(_accepted(spark, tables_dir), root)
+    land_payloads(_accepted(spark, tables_dir).where(F.col("body").isNotNull()), root)
     return scan_zone(spark, root).select("batch_date", "feed", "request_id", "body")
 
 
@@ -683,13 +683,16 @@ def envelope_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = preprocess.rewrapped_documents(preprocess.record_facts(_accepted(spark, tables_dir)), keep)
     root = new_run_dir(spark, "rewrite") + "/preprocessed"
     land_payloads(docs, root)
-    doc = F.try_parse_json(F.col("body"))
-    props = F.try_variant_get(doc, "$.properties", "array<variant>")
-    return scan_zone(spark, root).select(
+    # Parse each stored document once (a column of its own), then read from the variant.
+    docs_back = scan_zone(spark, root).select("request_id", F.try_parse_json("body").alias("doc"))
+    props = F.try_variant_get(F.col("doc"), "$.properties", "array<variant>")
+    return docs_back.select(
+        "request_id", props.alias("props"), F.try_variant_get(F.col("doc"), "$.meta.build", "string").alias("meta_build")
+    ).select(
         "request_id",
-        F.size(props).alias("n_records"),
-        F.transform(props, lambda r: F.try_variant_get(r, "$.property_id", "string")).alias("property_ids"),
-        F.try_variant_get(doc, "$.meta.build", "string").alias("meta_build"),
+        F.size("props").alias("n_records"),
+        F.transform("props", lambda r: F.try_variant_get(r, "$.property_id", "string")).alias("property_ids"),
+        "meta_build",
     )
 
 
@@ -702,7 +705,7 @@ def preprocess_raw_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = run + "/raw"
     from nestload.sources.raw_zone import land_payloads
 
-    land_payloads(_accepted(spark, tables_dir), raw)
+    land_payloads(_accepted(spark, tables_dir).where(F.col("body").isNotNull()), raw)
     return ingest.preprocess_zone(
         spark, raw, run + "/preprocessed", run + "/quarantine",
         _requests(spark, tables_dir), read_table(spark, tables_dir, "run_log"),

@@ -26,8 +26,9 @@ def parse_documents(docs: DataFrame, body: str = "body", data_key: str | None =
     ``record_values`` is the same array as variants parsed from the original
     text, used for field access, canonical text and fingerprints: it keeps
     numbers exactly as written.  Positions align; non-object elements are
-    included.  A missing key, a non-array value or an unparseable body gives
-    nulls, never an error.
+    included.  ``envelope_rest`` is the envelope without the data key, as JSON
+    text (computed only when used).  A missing key, a non-array value or an
+    unparseable body gives nulls, never an error.
     """
     # The parsed document is its own column so the parse runs once per document.
     with_doc = docs.withColumn("_doc", F.try_parse_json(F.col(body)))
@@ -35,14 +36,18 @@ def parse_documents(docs: DataFrame, body: str = "body", data_key: str | None =
     if data_key is None:
         records = F.when(kind == "array", F.from_json(F.col(body), "array<string>"))
         values = F.when(kind == "array", F.try_variant_get(F.col("_doc"), "$", "array<variant>"))
+        rest = F.lit(None).cast("string")
     else:
         envelope = F.from_json(F.col(body), f"`{data_key}` array<string>")
         records = F.when(kind == "object", envelope.getField(data_key))
         values = F.when(kind == "object", F.try_variant_get(F.col("_doc"), f"$.{data_key}", "array<variant>"))
+        as_map = F.try_variant_get(F.col("_doc"), "$", "map<string,variant>")
+        rest = F.when(kind == "object", F.to_json(F.map_filter(as_map, lambda k, v: k != F.lit(data_key))))
     return (
         with_doc.withColumn("kind", kind)
         .withColumn("records", records)
         .withColumn("record_values", values)
+        .withColumn("envelope_rest", rest)
         .drop("_doc")
     )
 
