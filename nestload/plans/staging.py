@@ -5,7 +5,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +25,13 @@ def load_staging(
 ) -> dict[str, bool]:
     """Normalise listings and upsert all eight staging tables under ``root``.
 
-    The (listing, agent) base is computed once and persisted for the eight
-    loads; each table is reduced to one row per key (newest parsed last_update
-    wins, then the other columns ascending, nulls last), conformed by name to
-    its declared schema and upserted null-safely, or created when absent.  An
+    Each table is derived from the (listing, agent) base and reduced to one row
+    per key (newest parsed last_update wins, then the other columns ascending,
+    nulls last), conformed by name to its declared schema and upserted
+    null-safely, or created when absent.  The base is not cached: every
+    table's plan reads only the nested columns it needs from the input, which
+    at scale costs less than caching all 68 columns of every (listing, agent)
+    row.  An
     empty batch leaves its table untouched.  Reloading the same listings leaves
     every table's rows unchanged.  Returns which tables were written.
 
@@ -37,9 +39,7 @@ def load_staging(
     jobs (one driver thread each) and share the cluster; a failure in any load
     is raised after the others finish.
     """
-    base = model.listing_base(listings).persist(StorageLevel.MEMORY_AND_DISK)
-    # Fill the cache once, before the concurrent loads would each compute the base.
-    base.count()
+    base = model.listing_base(listings)
     batches = [b for b in model.staging_batches(base) if only is None or b.table in only]
     tables.ensure_namespace(spark, namespace, root)
 
@@ -56,13 +56,9 @@ def load_staging(
             namespace_location=root,
         )
 
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, min(len(batches), max_concurrent_loads))) as pool:
-            futures = {b.table: pool.submit(load, b) for b in batches}
-            written = {t: f.result() for t, f in futures.items()}
-    finally:
-        base.unpersist()
-    return written
+    with ThreadPoolExecutor(max_workers=max(1, min(len(batches), max_concurrent_loads))) as pool:
+        futures = {b.table: pool.submit(load, b) for b in batches}
+        return {t: f.result() for t, f in futures.items()}
 
 
 def staging_row_counts(spark: SparkSession, namespace: str, table_names: list[str] | None = None) -> DataFrame:
