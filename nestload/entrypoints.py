@@ -545,11 +545,13 @@ def fetch_and_land_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_landing_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted payloads landed twice in the raw zone, then read back file by file."""
-    from nestload.sources.raw_zone import land_payloads, scan_zone
+    """Accepted payloads landed in the raw zone (one gzip file each), then read back file by file.
+
+    Landing is idempotent: a request landed again replaces its own file only.
+    """
+    from nestload.sources.raw_zone import scan_zone
 
     root = _land_accepted(spark, tables_dir, "landing")
-    land_payloads(_accepted(spark, tables_dir).where(F.col("body").isNotNull()), root)
     return scan_zone(spark, root).select("batch_date", "feed", "request_id", "body")
 
 
