@@ -70,8 +70,10 @@ def keep_lowest(
 ) -> DataFrame:
     """Store, per key, the candidate with the lowest ``rank_col`` seen so far.
 
-    Returns the keys whose stored row changed in this batch (new keys, or a
-    lower rank than before), with their new rows.
+    Returns this batch's winning candidates whose key is new, ranks lower than
+    the stored row, or ranks equal to it.  Equal ranks are returned so that a
+    micro-batch replayed after a failure re-derives every output of its
+    candidates, even when the failure came after the state was stored.
     """
     from nestload.operators.dedupe import dedupe_by_key
 
@@ -79,7 +81,7 @@ def keep_lowest(
     stored = read_state(spark, path, schema, partition_col).select(key, F.col(rank_col).alias("_stored_rank"))
     changed = (
         best.join(stored, key, "left")
-        .where(F.col("_stored_rank").isNull() | (F.col(rank_col) < F.col("_stored_rank")))
+        .where(F.col("_stored_rank").isNull() | (F.col(rank_col) <= F.col("_stored_rank")))
         .drop("_stored_rank")
         .checkpoint(eager=True)
     )
