@@ -102,14 +102,3 @@ def read_typed(records: DataFrame, schema: StructType, record: str = "record", a
         "schema_mismatch",
         F.col(f"{alias}.{CORRUPT}").isNotNull() | (F.col(record).isNotNull() & F.col(alias).isNull()),
     )
-
-
-QUARANTINE_REASONS = ("malformed_json", "schema_mismatch", "bad_date")
-
-
-def quarantine_reason(kind: Column, schema_mismatch: Column, last_update_ts: Column) -> Column:
-    """Reason a record is quarantined, or null for a good record."""
-    return (
-        F.when(schema_mismatch, F.lit("schema_mismatch"))
-        .when(last_update_ts.isNull(), F.lit("bad_date"))
-    )
