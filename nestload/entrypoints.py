@@ -125,6 +125,11 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nested.conform_schema(cols, target)
 
 
+def drop_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings without the photos array, which moves to its own child table."""
+    return nested.drop_columns(_listings(spark, tables_dir), ["photos"])
+
+
 def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-row distinct over scalar, struct and array columns."""
     return dd.distinct_rows(_listings(spark, tables_dir).select("property_id", "feed", "batch_date", "price", "agents"))
