@@ -8,17 +8,42 @@ from pyspark.sql import functions as F
 MAX_ATTEMPTS = 5
 
 
+def _ok(responses: DataFrame, max_attempts: int) -> DataFrame:
+    return responses.where((F.col("status") == 200) & F.col("attempt").between(1, max_attempts))
+
+
+def accepted_attempts(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The winning (request_id, attempt, response_id) of every request that succeeded.
+
+    Only narrow columns are read (the scan skips bodies); partial aggregation
+    keeps one row per request per map partition.
+    """
+    best = F.min(F.struct("attempt", "response_id")).alias("w")
+    return (
+        _ok(responses, max_attempts)
+        .groupBy("request_id")
+        .agg(best)
+        .select("request_id", F.col("w.attempt").alias("attempt"), F.col("w.response_id").alias("response_id"))
+    )
+
+
+def _with_bodies(responses: DataFrame, winners: DataFrame, max_attempts: int) -> DataFrame:
+    """Attach the body of each winning attempt.
+
+    A shuffled hash join with the winners (one small row per request) as the
+    build side: bodies cross the network once and are never sorted.
+    """
+    bodies = _ok(responses, max_attempts).select("request_id", "attempt", "response_id", "body")
+    return bodies.join(winners.hint("shuffle_hash"), ["request_id", "attempt", "response_id"])
+
+
 def accepted_responses(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """One row per request that succeeded: its lowest attempt in 1..max_attempts with status 200.
 
-    The status and attempt filters reach the Parquet scan; one shuffle on
-    request_id brings candidate bodies together, and partial aggregation keeps
-    a single body per request on each map partition.
     Columns: request_id, attempt, body.
     """
-    ok = responses.where((F.col("status") == 200) & F.col("attempt").between(1, max_attempts))
-    best = F.min_by(F.struct("attempt", "body"), F.struct("attempt", "response_id"))
-    return ok.groupBy("request_id").agg(best.alias("a")).select("request_id", "a.attempt", "a.body")
+    winners = accepted_attempts(responses, max_attempts)
+    return _with_bodies(responses, winners, max_attempts).select("request_id", "attempt", "body")
 
 
 def attempt_outcomes(requests: DataFrame, responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -52,10 +77,10 @@ def attempt_outcomes(requests: DataFrame, responses: DataFrame, max_attempts: in
 def accepted_with_batch(requests: DataFrame, responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Accepted bodies with their request's endpoint and batch date.
 
-    Columns: request_id, endpoint, batch_date, body.  The accepted side is
-    already hash-partitioned on request_id, so only the request side moves.
+    Columns: request_id, endpoint, batch_date, body.  The request metadata is
+    joined to the narrow winners first, so the bodies take part in one join only.
     """
-    acc = accepted_responses(responses, max_attempts)
-    return acc.join(requests.select("request_id", "endpoint", "batch_date"), "request_id").select(
-        "request_id", "endpoint", "batch_date", "body"
+    winners = accepted_attempts(responses, max_attempts).join(
+        requests.select("request_id", "endpoint", "batch_date"), "request_id"
     )
+    return _with_bodies(responses, winners, max_attempts).select("request_id", "endpoint", "batch_date", "body")
