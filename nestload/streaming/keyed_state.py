@@ -78,7 +78,13 @@ def keep_lowest(
     from nestload.operators.dedupe import dedupe_by_key
 
     best = dedupe_by_key(candidates.select(*schema.fieldNames()), [key], [F.col(rank_col).asc()])
-    stored = read_state(spark, path, schema, partition_col).select(key, F.col(rank_col).alias("_stored_rank"))
+    # Keys never move between partitions, so only the touched partitions are read.
+    touched = best.select(partition_col).distinct()
+    stored = (
+        read_state(spark, path, schema, partition_col)
+        .join(touched, partition_col, "left_semi")
+        .select(key, F.col(rank_col).alias("_stored_rank"))
+    )
     changed = (
         best.join(stored, key, "left")
         .where(F.col("_stored_rank").isNull() | (F.col(rank_col) <= F.col("_stored_rank")))
