@@ -12,13 +12,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nestload import functions as fn
 from nestload.operators import dedupe as dd
 from nestload.operators import merge as mg
-from nestload.operators import nested
+from nestload.operators import nested, tables
+from nestload.plans import daily, ingest, preprocess, reports, staging
 from nestload.plans import listing_model as model
-from nestload.plans import reports
+from nestload.settings import new_run_dir
+from nestload.sources import api
+from nestload.sources.documents import parse_documents, read_typed, record_field_text, unwrap_records, with_record_facts
+from nestload.sources.raw_zone import land_payloads, scan_batch, scan_zone
+from nestload.sources.responses import accepted_with_batch, attempt_outcomes
 from nestload.sources.tables import read_table
 
 SPLIT_DATE = dt.date(2022, 4, 15)
@@ -118,7 +124,6 @@ def struct_to_foreign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing columns bound by name to a target schema, beds narrowed to int (overflow fails)."""
-    from pyspark.sql.types import StructType
 
     target = StructType.fromDDL("property_id string, list_date string, price bigint, beds int")
     cols = _listings(spark, tables_dir).select("price", "beds", "list_date", "property_id")
@@ -359,8 +364,6 @@ def _run_namespace(run_dir: str) -> str:
 
 def load_staging_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All listings normalised and upserted into eight fresh staging tables; row count per table."""
-    from nestload.plans import staging
-    from nestload.settings import new_run_dir
 
     root = new_run_dir(spark, "staging")
     namespace = _run_namespace(root)
@@ -370,7 +373,6 @@ def load_staging_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_or_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MLS rows loaded as batch A (before the split date), then B, then B again; the final table."""
-    from nestload.settings import new_run_dir
 
     root = new_run_dir(spark, "mls")
     namespace = _run_namespace(root)
@@ -391,8 +393,6 @@ def merge_or_create(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MLS staging rows written and registered as <namespace>.mls at a path; read back by name."""
-    from nestload.operators import tables
-    from nestload.settings import new_run_dir
 
     root = new_run_dir(spark, "tables")
     namespace = _run_namespace(root)
@@ -404,8 +404,6 @@ def table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Existence and row count of the MLS table before and after it is created."""
-    from nestload.operators import tables
-    from nestload.settings import new_run_dir
 
     root = new_run_dir(spark, "tables")
     namespace = _run_namespace(root)
@@ -435,8 +433,6 @@ def skip_empty_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each batch is one partition of a table written in a single job; a batch with
     no rows gets no folder and no file.  The schedule is the scheduler history.
     """
-    from nestload.plans import staging
-    from nestload.settings import new_run_dir
 
     path = new_run_dir(spark, "batches")
     listings = _listings(spark, tables_dir)
@@ -466,7 +462,6 @@ def skip_empty_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staging_daily_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The properties table left by loading each batch date in turn, a later day replacing matched rows."""
-    from nestload.plans import staging
 
     rows = staging.daily_property_rows(_listings(spark, tables_dir))
     within_day = [
@@ -499,21 +494,17 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted bodies with endpoint and batch date: request_id, endpoint, batch_date, body."""
-    from nestload.sources.responses import accepted_with_batch
 
     return accepted_with_batch(_requests(spark, tables_dir), _responses(spark, tables_dir))
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of every accepted object body: request_id, endpoint, batch_date, pos, record, record_value."""
-    from nestload.sources.documents import unwrap_records
 
     return unwrap_records(_accepted(spark, tables_dir), ["request_id", "endpoint", "batch_date"])
 
 
 def _land_accepted(spark: SparkSession, tables_dir: str, purpose: str) -> str:
-    from nestload.settings import new_run_dir
-    from nestload.sources.raw_zone import land_payloads
 
     root = new_run_dir(spark, purpose) + "/raw"
     land_payloads(_accepted(spark, tables_dir).where(F.col("body").isNotNull()), root)
@@ -522,7 +513,6 @@ def _land_accepted(spark: SparkSession, tables_dir: str, purpose: str) -> str:
 
 def api_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every planned request run against the recorded API, up to five attempts each."""
-    from nestload.sources import api
 
     requests = api.with_recorded_attempts(_requests(spark, tables_dir), _responses(spark, tables_dir))
     return api.fetch(
@@ -536,9 +526,6 @@ def api_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_and_land_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch every planned request, keep the outcomes, and land each 200 body in the raw zone."""
-    from nestload.plans import ingest
-    from nestload.settings import new_run_dir
-    from nestload.sources import api
 
     run = new_run_dir(spark, "fetch")
     requests = api.with_recorded_attempts(_requests(spark, tables_dir), _responses(spark, tables_dir))
@@ -554,7 +541,6 @@ def raw_landing_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Landing is idempotent: a request landed again replaces its own file only.
     """
-    from nestload.sources.raw_zone import scan_zone
 
     root = _land_accepted(spark, tables_dir, "landing")
     return scan_zone(spark, root).select("batch_date", "feed", "request_id", "body")
@@ -562,8 +548,6 @@ def raw_landing_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw-zone files decompressed and parsed without a schema: kind and record count per file."""
-    from nestload.sources.documents import parse_documents
-    from nestload.sources.raw_zone import scan_zone
 
     files = parse_documents(scan_zone(spark, _land_accepted(spark, tables_dir, "rawscan")))
     bare = F.from_json(F.col("body"), "array<string>")
@@ -577,7 +561,6 @@ def raw_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One day of one feed read from the raw zone, listing only that partition's folder."""
-    from nestload.sources.raw_zone import scan_batch
 
     root = _land_accepted(spark, tables_dir, "batchscan")
     day, endpoint = BATCH_EXAMPLE
@@ -586,7 +569,6 @@ def batch_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records under the data key of every accepted object body, with positions."""
-    from nestload.sources.documents import record_field_text
 
     recs = _records(spark, tables_dir)
     return recs.select("request_id", "pos", record_field_text("record_value", "property_id").alias("property_id"), "record")
@@ -594,7 +576,6 @@ def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose parsed last_update is strictly after the example cutoff."""
-    from nestload.sources.documents import with_record_facts
 
     facts = with_record_facts(_records(spark, tables_dir))
     return facts.where(F.col("last_update_ts") > F.lit(CUTOFF_EXAMPLE).cast("timestamp_ntz")).select(
@@ -604,7 +585,6 @@ def incremental_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed records of every accepted envelope; a wrongly typed field reads as null."""
-    from nestload.sources.documents import read_typed
 
     typed = read_typed(_records(spark, tables_dir), model.listing_schema())
     return typed.select("request_id", "pos", "typed.property_id", "typed.price")
@@ -612,7 +592,6 @@ def explode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records read against the declared listing schema; records with a wrongly typed field are left out."""
-    from nestload.sources.documents import read_typed
 
     typed = read_typed(_records(spark, tables_dir), model.listing_schema())
     return typed.where(~F.col("schema_mismatch")).select(
@@ -626,8 +605,6 @@ def typed_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bad_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined documents and records, written to a side location, with good records loaded apart."""
-    from nestload.plans import ingest
-    from nestload.settings import new_run_dir
 
     run = new_run_dir(spark, "quarantine")
     split = ingest.split_good_and_quarantine(_accepted(spark, tables_dir), model.listing_schema())
@@ -636,7 +613,6 @@ def bad_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined items per batch date, endpoint and reason."""
-    from nestload.plans import ingest
 
     split = ingest.split_good_and_quarantine(_accepted(spark, tables_dir), model.listing_schema())
     return split.quarantine.groupBy("batch_date", "endpoint", "reason").agg(F.count(F.lit(1)).alias("n_items"))
@@ -667,7 +643,6 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_attempt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, successes, failures, attempts and retries per endpoint and batch date."""
-    from nestload.sources.responses import attempt_outcomes
 
     out = attempt_outcomes(_requests(spark, tables_dir), _responses(spark, tables_dir))
     return out.groupBy("endpoint", "batch_date").agg(
@@ -682,9 +657,6 @@ def fetch_attempt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def envelope_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surviving records put back into their envelopes, written to the preprocessed zone and read back."""
-    from nestload.plans import preprocess
-    from nestload.settings import new_run_dir
-    from nestload.sources.raw_zone import land_payloads, scan_zone
 
     keep = ["request_id", "endpoint", "batch_date"]
     docs = preprocess.rewrapped_documents(preprocess.record_facts(_accepted(spark, tables_dir)), keep)
@@ -705,12 +677,9 @@ def envelope_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preprocess_raw_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed payloads preprocessed with each feed's cutoff from the run history; the kept records."""
-    from nestload.plans import ingest
-    from nestload.settings import new_run_dir
 
     run = new_run_dir(spark, "preprocess")
     raw = run + "/raw"
-    from nestload.sources.raw_zone import land_payloads
 
     land_payloads(_accepted(spark, tables_dir).where(F.col("body").isNotNull()), raw)
     return ingest.preprocess_zone(
@@ -721,8 +690,6 @@ def preprocess_raw_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every successful run of the history replayed with its own cutoff; record counts per run."""
-    from nestload.plans import ingest
-    from nestload.settings import new_run_dir
 
     run = new_run_dir(spark, "backfill")
     return ingest.backfill_runs(
@@ -732,9 +699,6 @@ def backfill_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_listings_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One daily run for all configured feeds: fetch, land, preprocess, typed read with quarantine, upsert."""
-    from nestload.plans import daily
-    from nestload.settings import new_run_dir
-    from nestload.sources import api
 
     run = new_run_dir(spark, "daily")
     requests = _requests(spark, tables_dir)
