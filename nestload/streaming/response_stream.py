@@ -29,6 +29,7 @@ RECORDS_DDL = (
     "endpoint string, batch_date date"
 )
 QUARANTINE_DDL = "request_id bigint, pos int, reason string, raw string, endpoint string, batch_date date"
+COUNTS_DDL = "reason string, n_items bigint, batch_date date"
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,10 @@ class ResponseStreamPaths:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def quarantine_counts(self) -> str:
+        return f"{self.root}/quarantine_counts"
+
     @property
     def preprocessed(self) -> str:
         return f"{self.root}/preprocessed"
@@ -85,8 +90,21 @@ def process_response_batch(
     )
     land_payloads(preprocess.rewrapped_documents(facts, keep), paths.preprocessed)
     split = ingest.split_good_and_quarantine(changed, model.listing_schema())
+    q_schema = StructType.fromDDL(QUARANTINE_DDL)
+    keyed_state.replace_keys(spark, paths.quarantine, q_schema, split.quarantine, ["request_id"], "batch_date")
+    # Running counts: recount only the batch dates this micro-batch touched.
+    touched = changed.select("batch_date").distinct()
+    counts = (
+        keyed_state.read_state(spark, paths.quarantine, q_schema, "batch_date")
+        .join(touched, "batch_date", "left_semi")
+        .groupBy("batch_date", "reason")
+        .agg(F.count(F.lit(1)).alias("n_items"))
+    )
     keyed_state.replace_keys(
-        spark, paths.quarantine, StructType.fromDDL(QUARANTINE_DDL), split.quarantine, ["request_id"], "batch_date"
+        spark, paths.quarantine_counts, StructType.fromDDL(COUNTS_DDL),
+        counts.unionByName(touched.select(F.lit(None).cast("string").alias("reason"),
+                                          F.lit(0).cast("bigint").alias("n_items"), "batch_date")),
+        ["batch_date"], "batch_date",
     )
 
 
@@ -121,6 +139,11 @@ def stream_records(spark: SparkSession, paths: ResponseStreamPaths) -> DataFrame
 
 
 def quarantine_counts(spark: SparkSession, paths: ResponseStreamPaths) -> DataFrame:
-    """Running count of quarantined items per reason."""
-    q = keyed_state.read_state(spark, paths.quarantine, StructType.fromDDL(QUARANTINE_DDL), "batch_date")
-    return q.groupBy("reason").agg(F.count(F.lit(1)).alias("n_items"))
+    """Running count of quarantined items per reason, from the per-date counts kept by the stream."""
+    counts = keyed_state.read_state(spark, paths.quarantine_counts, StructType.fromDDL(COUNTS_DDL), "batch_date")
+    return (
+        counts.where(F.col("reason").isNotNull())
+        .groupBy("reason")
+        .agg(F.sum("n_items").cast("bigint").alias("n_items"))
+        .where(F.col("n_items") > 0)
+    )
