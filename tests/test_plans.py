@@ -41,3 +41,21 @@ def test_staging_rows_run_without_python(spark):
 def test_document_parsing_runs_without_python(spark):
     plan = _plan(entrypoints.cdc_fingerprint(spark, tables_dir("sf0.01")))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_preprocessing_needs_no_shuffle(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from nestload.plans import preprocess
+
+    docs = spark.createDataFrame(
+        [(1, "list-sold", dt.date(2022, 4, 2), '{"properties": [{"last_update": "2022-04-02"}]}')],
+        "request_id bigint, endpoint string, batch_date date, body string",
+    )
+    facts = preprocess.record_facts(docs.withColumn("cutoff", F.lit(None).cast("timestamp_ntz")), F.col("cutoff"))
+    keep = ["request_id", "endpoint", "batch_date"]
+    for df in (preprocess.rewrapped_documents(facts, keep), preprocess.kept_records(facts, keep),
+               preprocess.quarantined_dates(facts, keep)):
+        assert "Exchange" not in _plan(df)
