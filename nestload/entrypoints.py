@@ -659,9 +659,14 @@ def envelope_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surviving records put back into their envelopes, written to the preprocessed zone and read back."""
 
     keep = ["request_id", "endpoint", "batch_date"]
-    docs = preprocess.rewrapped_documents(preprocess.record_facts(_accepted(spark, tables_dir)), keep)
+    # Cache the slim facts: the rewrite filters on them, and a filter on an
+    # uncached computed column would be evaluated below its projection as well.
+    facts = preprocess.record_facts(_accepted(spark, tables_dir)).select(*keep, "envelope_rest", "facts").persist()
     root = new_run_dir(spark, "rewrite") + "/preprocessed"
-    land_payloads(docs, root)
+    try:
+        land_payloads(preprocess.rewrapped_documents(facts, keep), root)
+    finally:
+        facts.unpersist()
     # Parse each stored document once (a column of its own), then read from the variant.
     docs_back = scan_zone(spark, root).select("request_id", F.try_parse_json("body").alias("doc"))
     props = F.try_variant_get(F.col("doc"), "$.properties", "array<variant>")

@@ -83,12 +83,15 @@ def process_response_batch(
     if changed.isEmpty():
         return
     keep = ["request_id", "endpoint", "batch_date"]
-    facts = preprocess.record_facts(changed)
-    records = preprocess.kept_records(facts, keep).select(*StructType.fromDDL(RECORDS_DDL).fieldNames())
-    keyed_state.replace_keys(
-        spark, paths.records, StructType.fromDDL(RECORDS_DDL), records, ["request_id"], "batch_date"
-    )
-    land_payloads(preprocess.rewrapped_documents(facts, keep), paths.preprocessed)
+    facts = preprocess.record_facts(changed).select(*keep, "envelope_rest", "facts").persist()
+    try:
+        records = preprocess.kept_records(facts, keep).select(*StructType.fromDDL(RECORDS_DDL).fieldNames())
+        keyed_state.replace_keys(
+            spark, paths.records, StructType.fromDDL(RECORDS_DDL), records, ["request_id"], "batch_date"
+        )
+        land_payloads(preprocess.rewrapped_documents(facts, keep), paths.preprocessed)
+    finally:
+        facts.unpersist()
     split = ingest.split_good_and_quarantine(changed, model.listing_schema())
     q_schema = StructType.fromDDL(QUARANTINE_DDL)
     keyed_state.replace_keys(spark, paths.quarantine, q_schema, split.quarantine, ["request_id"], "batch_date")
