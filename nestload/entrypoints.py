@@ -22,7 +22,7 @@ from nestload.plans import daily, ingest, preprocess, reports, staging
 from nestload.plans import listing_model as model
 from nestload.settings import new_run_dir
 from nestload.sources import api
-from nestload.sources.documents import parse_documents, read_typed, record_field_text, unwrap_records, with_record_facts
+from nestload.sources.documents import parse_documents, record_field_text, typed_derivation, unwrap_records
 from nestload.sources.raw_zone import land_payloads, scan_batch, scan_zone
 from nestload.sources.responses import accepted_with_batch, attempt_outcomes
 from nestload.sources.tables import read_table
@@ -577,7 +577,14 @@ def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose parsed last_update is strictly after the example cutoff."""
 
-    facts = with_record_facts(_records(spark, tables_dir))
+    def facts_of(x):
+        value = x.getField("value")
+        return {
+            "property_id": record_field_text(value, "property_id"),
+            "last_update_ts": fn.parse_timestamp_utc(record_field_text(value, "last_update")),
+        }
+
+    facts = unwrap_records(_accepted(spark, tables_dir), ["request_id"], derive=[facts_of])
     return facts.where(F.col("last_update_ts") > F.lit(CUTOFF_EXAMPLE).cast("timestamp_ntz")).select(
         "request_id", "pos", "property_id", "last_update_ts"
     )
@@ -586,14 +593,14 @@ def incremental_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def explode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed records of every accepted envelope; a wrongly typed field reads as null."""
 
-    typed = read_typed(_records(spark, tables_dir), model.listing_schema())
+    typed = unwrap_records(_accepted(spark, tables_dir), ["request_id"], derive=typed_derivation(model.listing_schema()))
     return typed.select("request_id", "pos", "typed.property_id", "typed.price")
 
 
 def typed_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records read against the declared listing schema; records with a wrongly typed field are left out."""
 
-    typed = read_typed(_records(spark, tables_dir), model.listing_schema())
+    typed = unwrap_records(_accepted(spark, tables_dir), ["request_id"], derive=typed_derivation(model.listing_schema()))
     return typed.where(~F.col("schema_mismatch")).select(
         "request_id", "pos", "typed.property_id", "typed.price", "typed.beds", "typed.last_update",
         F.size("typed.agents").alias("agent_count"),

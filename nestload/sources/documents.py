@@ -8,6 +8,8 @@ document at a time, so it runs without a shuffle and in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
@@ -52,16 +54,85 @@ def parse_documents(docs: DataFrame, body: str = "body", data_key: str | None =
     )
 
 
-def unwrap_records(docs: DataFrame, keep: list[str], data_key: str | None = "properties") -> DataFrame:
+Stage = Callable[[Column], dict[str, Column]]
+
+
+def unwrap_records(
+    docs: DataFrame,
+    keep: list[str],
+    data_key: str | None = "properties",
+    derive: list[Stage] | None = None,
+    invalid_documents: bool = False,
+) -> DataFrame:
     """One row per record of each document: ``keep`` columns, ``pos`` (0-based),
-    ``record`` (JSON text) and ``record_value`` (the element as a variant)."""
+    ``record`` (JSON text), ``record_value`` (the element as a variant) and the
+    columns of every ``derive`` stage.
+
+    With ``invalid_documents``, a document that does not parse also gives one
+    row, with ``pos`` null and its whole body as ``record``, and a ``kind``
+    column tells the two apart; documents are then parsed in a single pass.
+
+    Each stage maps an element (a struct with ``text``, ``value`` and the
+    fields of earlier stages) to new fields, and runs as its own ``transform``
+    before the records are exploded.  Staging matters: inside one lambda a
+    repeated expression is evaluated each time it appears, while a field of an
+    earlier stage is computed once.  Filters on derived columns refer to the
+    generator's output and stay above it, so a typed parse runs once per record.
+    """
     parsed = parse_documents(docs, data_key=data_key)
-    zipped = F.arrays_zip(F.col("records").alias("text"), F.col("record_values").alias("value"))
-    return parsed.select(*keep, F.posexplode(zipped).alias("pos", "r")).select(
-        *keep, F.col("pos").cast("int").alias("pos"), F.col("r.text").alias("record"), F.col("r.value").alias("record_value")
+    items = F.arrays_zip(F.col("records").alias("text"), F.col("record_values").alias("value"))
+    if invalid_documents:
+        whole = F.array(F.struct(F.col("body").alias("text"), F.lit(None).cast("variant").alias("value")))
+        items = F.when(F.col("kind") == "invalid", whole).otherwise(items)
+    names: list[str] = []
+    for stage in derive or []:
+        prior = ["text", "value", *names]
+        items = F.transform(items, _stage_element(stage, prior))
+        names += list(stage(F.col("x")).keys())
+    kind = ["kind"] if invalid_documents else []
+    pos = F.col("pos").cast("int")
+    if invalid_documents:
+        pos = F.when(F.col("kind") != "invalid", pos)
+    return parsed.select(*keep, *kind, F.posexplode(items).alias("pos", "r")).select(
+        *keep,
+        *kind,
+        pos.alias("pos"),
+        F.col("r.text").alias("record"),
+        F.col("r.value").alias("record_value"),
+        *[F.col(f"r.{n}").alias(n) for n in names],
     )
 
 
+def _stage_element(stage: Stage, prior: list[str]) -> Callable[[Column], Column]:
+    """One-argument lambda for ``transform``: keep the prior fields, add the stage's."""
+
+    def element(x: Column) -> Column:
+        fields = stage(x)
+        return F.struct(*[x.getField(n).alias(n) for n in prior], *[c.alias(n) for n, c in fields.items()])
+
+    return element
+
+
+def typed_derivation(schema: StructType, date_field: str | None = None) -> list[Stage]:
+    """Stages deriving ``typed`` (the record read against ``schema``), then
+    ``schema_mismatch`` and, with ``date_field``, ``last_update_ts`` (the parsed
+    date of the typed record)."""
+    full = typed_schema_with_corrupt(schema)
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+
+    def read(x: Column) -> dict[str, Column]:
+        return {"typed": F.from_json(x.getField("text"), full, options)}
+
+    def judge(x: Column) -> dict[str, Column]:
+        typed = x.getField("typed")
+        out = {"schema_mismatch": typed.getField(CORRUPT).isNotNull() | (x.getField("text").isNotNull() & typed.isNull())}
+        if date_field:
+            out["last_update_ts"] = parse_timestamp_utc(typed.getField(date_field))
+        return out
+
+    return [read, judge]
+
+
 def record_field_text(record_value: Column | str, field: str) -> Column:
     """A top-level field of a record variant as text (numbers as their digits); null when absent."""
     value = F.col(record_value) if isinstance(record_value, str) else record_value
