@@ -1,6 +1,6 @@
 """Column functions: keys, timestamps, canonical JSON and fingerprints."""
 
-from nestload.functions.json_text import canonical_json, canonical_variant_json, cdc_fingerprint, document_kind
+from nestload.functions.json_text import canonical_json, canonical_variant_json, cdc_fingerprint, document_kind, lower_control_escapes
 from nestload.functions.keys import batch_date_text, composite_key, feed_name, first_element_field, join_ids
 from nestload.functions.timestamps import parse_timestamp_utc
 
@@ -14,5 +14,6 @@ __all__ = [
     "feed_name",
     "first_element_field",
     "join_ids",
+    "lower_control_escapes",
     "parse_timestamp_utc",
 ]

@@ -28,7 +28,11 @@ def canonical_json(json_text: Column | str) -> Column:
 
 def canonical_variant_json(variant: Column) -> Column:
     """Canonical text of a parsed variant value (see ``canonical_json``)."""
-    text = F.to_json(variant)
+    return lower_control_escapes(F.to_json(variant))
+
+
+def lower_control_escapes(text: Column) -> Column:
+    """Lower-case the hex letters of control-character escapes in compact JSON text."""
     lowered = text
     for code in _HEX_LETTER_CONTROLS:
         lowered = F.regexp_replace(lowered, r"(?<!\\)((?:\\\\)*)\\u" + code, r"$1\\u" + code.lower())

@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 DATE_TEXT_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?))?(?:Z|[+-]\d{2}:\d{2})?$"
 )
+# The same forms inside optional surrounding white space, with a catch-all
+# alternative: every text matches, and text in any other form leaves both
+# groups empty.
+_NORMALISING_PATTERN = (
+    r"(?s)^\s*(?:(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?))?(?:Z|[+-]\d{2}:\d{2})?\s*|.*)$"
+)
 
 
 def parse_timestamp_utc(text: Column | str) -> Column:
@@ -21,8 +27,7 @@ def parse_timestamp_utc(text: Column | str) -> Column:
     never an error.  The work stays in the JVM (regex plus ``try_cast``).
     """
     col = F.col(text) if isinstance(text, str) else text
-    trimmed = F.regexp_replace(col, r"^\s+|\s+$", "")
-    day = F.regexp_extract(trimmed, DATE_TEXT_PATTERN, 1)
-    clock = F.regexp_extract(trimmed, DATE_TEXT_PATTERN, 2)
-    normalised = F.when(day != "", F.concat_ws(" ", day, F.when(clock != "", clock)))
+    # One regex pass rewrites an accepted text to "date time" (or "date") and
+    # any other text to blank, which the cast turns into null.
+    normalised = F.trim(F.regexp_replace(col, _NORMALISING_PATTERN, "$1 $2"))
     return normalised.try_cast("timestamp_ntz")
