@@ -628,14 +628,14 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def canonical_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical JSON text of every record."""
     return _records(spark, tables_dir).select(
-        "request_id", "pos", fn.canonical_variant_json(F.col("record_value")).alias("canonical")
+        "request_id", "pos", fn.canonical_json_text("record", F.col("record_value")).alias("canonical")
     )
 
 
 def cdc_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stable 60-bit fingerprint of every record's canonical JSON."""
     return _records(spark, tables_dir).select(
-        "request_id", "pos", fn.cdc_fingerprint(fn.canonical_variant_json(F.col("record_value"))).alias("fingerprint")
+        "request_id", "pos", fn.cdc_fingerprint(fn.canonical_json_text("record", F.col("record_value"))).alias("fingerprint")
     )
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,13 +21,14 @@ def _col(c: Column | str) -> Column:
 def canonical_json(json_text: Column | str) -> Column:
     """Canonical text of a JSON value given as text.
 
-    Compact, object keys sorted at every depth, arrays in order, nulls kept,
-    non-ASCII characters raw, numbers with a zero fraction written as integers.
-    Parsing into a variant and printing it gives all of that in the JVM; only
-    the hex letters of control-character escapes need lowering.  Text that is
-    not JSON gives null.
+    Compact, object keys sorted by code point at every depth, arrays in order,
+    nulls kept, non-ASCII characters raw, numbers with a zero fraction written
+    as integers.  Parsing into a variant and printing it gives all of that in
+    the JVM (the hex letters of control-character escapes are lowered); texts
+    with characters outside the Basic Multilingual Plane take an exact Python
+    path (see ``canonical_json_text``).  Text that is not JSON gives null.
     """
-    return canonical_variant_json(F.try_parse_json(_col(json_text)))
+    return canonical_json_text(json_text)
 
 
 def canonical_variant_json(variant: Column) -> Column:
@@ -53,3 +58,89 @@ def document_kind(body: Column | str, parsed: Column | str) -> Column:
         .when(first == "[", F.lit("array"))
         .otherwise(F.lit("scalar"))
     )
+
+
+# Characters outside the Basic Multilingual Plane, raw or written as an escaped
+# surrogate pair (\uD800-\uDBFF).  Object keys holding them are
+# ordered by UTF-16 code units inside the JVM, which differs from code point
+# order against characters U+E000..U+FFFF; texts containing them are made
+# canonical in Python instead.  Every other row passes null to Python.
+SUPPLEMENTARY_PATTERN = "[\\x{10000}-\\x{10FFFF}]|\\\\u[dD][89abAB]"
+
+
+def needs_python_canonical(text: Column | str) -> Column:
+    """True when the text holds characters outside the Basic Multilingual Plane."""
+    return _col(text).rlike(SUPPLEMENTARY_PATTERN)
+
+
+def _zero_fraction_as_int(v):
+    if isinstance(v, float) and v.is_integer():
+        return int(v)
+    if isinstance(v, dict):
+        return {k: _zero_fraction_as_int(x) for k, x in v.items()}
+    if isinstance(v, list):
+        return [_zero_fraction_as_int(x) for x in v]
+    return v
+
+
+def canonical_text_py(value) -> str:
+    """Canonical JSON of a parsed value: keys sorted by code point, compact, raw UTF-8."""
+    return json.dumps(_zero_fraction_as_int(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+
+
+def fingerprint_py(canonical: str) -> int:
+    """First 15 hex digits of the MD5 of the canonical text, as an integer."""
+    return int(hashlib.md5(canonical.encode("utf-8")).hexdigest()[:15], 16)
+
+
+def _canonical_udf():
+    def canon(texts: pd.Series) -> pd.Series:
+        def one(t):
+            if t is None:
+                return None
+            try:
+                return canonical_text_py(json.loads(t))
+            except ValueError:
+                return None
+
+        return texts.map(one)
+
+    return F.pandas_udf(canon, "string")
+
+
+def canonical_json_text(text: Column | str, value: Column | None = None) -> Column:
+    """Canonical text of JSON text, exact for every key order.
+
+    The JVM path (``value`` if given, else the parsed text) serves every text
+    without characters outside the Basic Multilingual Plane; the rare others
+    go through an Arrow-batched Python helper, which receives null for all
+    other rows.
+    """
+    text_col = _col(text)
+    rare = needs_python_canonical(text_col)
+    jvm = canonical_variant_json(value if value is not None else F.try_parse_json(text_col))
+    return F.when(rare, _canonical_udf()(F.when(rare, text_col))).otherwise(jvm)
+
+
+def document_fingerprints(data_key: str | None):
+    """Pandas UDF: fingerprints of the records of each JSON document, in array order.
+
+    Used only for documents holding characters outside the Basic Multilingual
+    Plane (others pass null).  Returns null for a document without a record array.
+    """
+    def fps(bodies: pd.Series) -> pd.Series:
+        def one(body):
+            if body is None:
+                return None
+            try:
+                doc = json.loads(body)
+            except ValueError:
+                return None
+            records = doc if data_key is None else (doc.get(data_key) if isinstance(doc, dict) else None)
+            if not isinstance(records, list):
+                return None
+            return [fingerprint_py(canonical_text_py(r)) for r in records]
+
+        return bodies.map(one)
+
+    return F.pandas_udf(fps, "array<bigint>")

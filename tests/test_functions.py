@@ -109,3 +109,12 @@ def test_document_kind(spark):
     df = spark.createDataFrame([('{"a":1}',), (" [1]",), ('{"a": [1',), ("5",), ("",)], "b string")
     got = [r.k for r in df.select(fn.document_kind(F.col("b"), F.try_parse_json("b")).alias("k")).collect()]
     assert got == ["object", "array", "invalid", "scalar", "invalid"]
+
+
+def test_canonical_key_order_is_by_code_point_beyond_the_bmp(spark):
+    # A private-use character (U+E000) sorts before a supplementary-plane one (U+10000).
+    records = ['{"\\ud800\\udc00": 1, "\\ue000": 2}', '{"b": {"\\ud800\\udc00": 1, "\\ue000": [1.0]}, "a": null}']
+    df = spark.createDataFrame([(r,) for r in records], "r string")
+    got = [row.c for row in df.select(fn.canonical_json("r").alias("c")).collect()]
+    assert got == [_python_canonical(json.loads(r)) for r in records]
+    assert got[0] == '{"":2,"\U00010000":1}'

@@ -38,9 +38,11 @@ def test_staging_rows_run_without_python(spark):
         assert "EvalPython" not in plan and "PythonUDF" not in plan, table
 
 
-def test_document_parsing_runs_without_python(spark):
+def test_python_sees_only_texts_beyond_the_bmp(spark):
     plan = _plan(entrypoints.cdc_fingerprint(spark, tables_dir("sf0.01")))
-    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    python_nodes = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
+    assert len(python_nodes) == 1
+    assert "CASE WHEN RLIKE" in python_nodes[0]
 
 
 def test_preprocessing_needs_no_shuffle(spark):
