@@ -68,3 +68,35 @@ def test_replay_transport_serves_recorded_attempts(spark):
     out = {r.request_id: (r.attempts, r.status, r.body)
            for r in api.fetch(with_attempts, api.ReplayTransport(), parallelism=2, backoff_base=0.0).collect()}
     assert out == {1: (2, 200, "ok"), 2: (5, None, None)}
+
+
+def test_http_transport_builds_requests(monkeypatch):
+    import io
+    import urllib.error
+
+    seen = {}
+
+    class Response(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(req, timeout):
+        seen["url"], seen["headers"], seen["timeout"] = req.full_url, dict(req.header_items()), timeout
+        if "fail" in req.full_url:
+            raise urllib.error.HTTPError(req.full_url, 503, "busy", {}, io.BytesIO(b"try later"))
+        return Response('{"properties": []}'.encode("utf-8"))
+
+    monkeypatch.setattr(api.urllib.request, "urlopen", fake_urlopen)
+    transport = api.HttpTransport("https://listings-api.test/v2", timeout=5)
+    # Header values below are made up for the test.
+    request = {"request_id": 1, "endpoint": "list-sold", "offset": 0, "limit": 50, "city": "Ames ",
+               "state_code": None, "headers": [{"name": "X-Api-Key", "value": "made-up-key"}]}
+    assert transport(request, 1) == (200, '{"properties": []}')
+    assert seen["url"] == "https://listings-api.test/v2/list-sold?offset=0&limit=50&city=Ames+"
+    assert seen["headers"] == {"X-api-key": "made-up-key"} and seen["timeout"] == 5
+    assert transport({**request, "endpoint": "fail"}, 1) == (503, "try later")
