@@ -63,3 +63,23 @@ def test_staging_columns_match_declared_schemas(spark):
     base = model.listing_base(listings_frame(spark, [listing()]))
     for table, build in model.STAGE_BUILDERS.items():
         assert build(base).columns == model.staging_schema(table).fieldNames(), table
+
+
+def test_listing_base_rows_match_listing_agent_pairs(spark):
+    from collections import Counter
+
+    import duckdb
+
+    from nestload import entrypoints
+    from tests.conftest import tables_dir
+
+    folder = tables_dir("sf0.01")
+    expected = duckdb.connect().execute(
+        f"""SELECT property_id, ag.id, concat_ws('-', address.line, address.city, address.county, address.postal_code),
+                   building_size.size, raw.status, client_display_flags.is_pending
+            FROM (SELECT unnest(agents) AS ag, * FROM read_parquet('{folder}/listings.parquet'))"""
+    ).fetchall()
+    base = entrypoints.listing_base(spark, folder).selectExpr(
+        "property_id", "agent.id", "address.id", "building_size", "raw_status", "is_pending"
+    )
+    assert Counter(map(tuple, base.collect())) == Counter(expected)
