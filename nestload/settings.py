@@ -36,6 +36,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    # Duplicate object keys are valid JSON; keep the last value instead of
+    # treating the whole document as unparseable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
