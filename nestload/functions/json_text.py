@@ -60,16 +60,23 @@ def document_kind(body: Column | str, parsed: Column | str) -> Column:
     )
 
 
-# Characters outside the Basic Multilingual Plane, raw or written as an escaped
-# surrogate pair (\uD800-\uDBFF).  Object keys holding them are
-# ordered by UTF-16 code units inside the JVM, which differs from code point
-# order against characters U+E000..U+FFFF; texts containing them are made
-# canonical in Python instead.  Every other row passes null to Python.
-SUPPLEMENTARY_PATTERN = "[\\x{10000}-\\x{10FFFF}]|\\\\u[dD][89abAB]"
+# Texts the JVM cannot print canonically take an exact Python path instead;
+# every other row passes null to it.  They are texts with characters outside
+# the Basic Multilingual Plane, raw or written as an escaped surrogate pair
+# (object keys holding them are ordered by UTF-16 code unit inside the JVM,
+# which differs from code point order against characters U+E000..U+FFFF), and
+# texts with a number in exponent form or an integer of more than 38 digits
+# (the JVM prints these as doubles, e.g. 1.0E-5).  Numbers are matched where a
+# JSON value starts, after ':', '[' or ',', so digits inside strings rarely match.
+SUPPLEMENTARY_PATTERN = (
+    "[\\x{10000}-\\x{10FFFF}]|\\\\u[dD][89abAB]"
+    "|[:\\[,]\\s*-?\\d+(?:\\.\\d+)?[eE][+-]?\\d+"
+    "|[:\\[,]\\s*-?\\d{39,}"
+)
 
 
 def needs_python_canonical(text: Column | str) -> Column:
-    """True when the text holds characters outside the Basic Multilingual Plane."""
+    """True when the JVM cannot print the text canonically (see the pattern above)."""
     return _col(text).rlike(SUPPLEMENTARY_PATTERN)
 
 

@@ -118,3 +118,13 @@ def test_canonical_key_order_is_by_code_point_beyond_the_bmp(spark):
     got = [row.c for row in df.select(fn.canonical_json("r").alias("c")).collect()]
     assert got == [_python_canonical(json.loads(r)) for r in records]
     assert got[0] == '{"":2,"\U00010000":1}'
+
+
+def test_canonical_numbers_in_exponent_form_and_long_integers(spark):
+    records = [
+        '{"p": 1e-05, "q": [2.5E+20, 1e2], "r": 123456789012345678901234567890123456789012}',
+        '{"id": "a1e5", "s": "x:1e5", "n": 0.0006}',
+    ]
+    df = spark.createDataFrame([(r,) for r in records], "r string")
+    got = [row.c for row in df.select(fn.canonical_json("r").alias("c")).collect()]
+    assert got == [_python_canonical(json.loads(r)) for r in records]
