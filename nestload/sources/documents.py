@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
 
-from nestload.functions import canonical_variant_json, cdc_fingerprint, document_kind, parse_timestamp_utc
+from nestload.functions import document_kind, parse_timestamp_utc
 
 CORRUPT = "_corrupt_record"
 
@@ -139,23 +139,6 @@ def record_field_text(record_value: Column | str, field: str) -> Column:
     return F.try_variant_get(value, f"$.{field}", "string")
 
 
-def with_record_facts(records: DataFrame, date_field: str = "last_update", record_value: str = "record_value") -> DataFrame:
-    """Add ``property_id``, the raw ``date_text`` and its parse ``last_update_ts``."""
-    parsed = F.col(record_value)
-    date_text = F.try_variant_get(parsed, f"$.{date_field}", "string")
-    return (
-        records.withColumn("property_id", F.try_variant_get(parsed, "$.property_id", "string"))
-        .withColumn("date_text", date_text)
-        .withColumn("last_update_ts", parse_timestamp_utc(date_text))
-    )
-
-
-def with_fingerprint(records: DataFrame, record_value: str = "record_value") -> DataFrame:
-    """Add ``canonical`` (canonical JSON text) and ``fingerprint`` (its stable 60-bit hash)."""
-    canon = canonical_variant_json(F.col(record_value))
-    return records.withColumn("canonical", canon).withColumn("fingerprint", cdc_fingerprint(F.col("canonical")))
-
-
 def typed_schema_with_corrupt(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
 
