@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestload.llm.storage import stored
 from nestload.settings import new_run_dir
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -110,7 +111,8 @@ def drop_repeated_lines(
 
     for batch in range(batches):
         runs.add(held(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch)))
-    frequent = runs.totals().where(F.col("n_docs") >= min_docs).select("line", "last_doc")
+    # Stored apart from the runs' buckets, so that a line which very many documents hold can be joined in parts.
+    frequent = stored(spark, runs.totals().where(F.col("n_docs") >= min_docs).select("line", "last_doc"), "frequent-lines")
     dropped = (
         held(docs).join(frequent, "line")
         .where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
