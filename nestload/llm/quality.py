@@ -26,7 +26,7 @@ REACH = 2  # neighbours on either side
 MEMO_WORDS = 1 << 18
 CHUNK_WORDS = 1 << 18
 MAX_LABELS = 20_000  # labelled rows to learn from, the ones with the smallest hash of doc_id
-FEATURES = 2 * WIDTH + 2
+FEATURES = 2 * WIDTH + 3
 
 
 class _Words(dict):
@@ -105,7 +105,8 @@ def context_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pooled(units: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Mean and spread of the word vectors, the mean's length and the logarithm of the number of words."""
+    """Mean and spread of the word vectors, the mean's length, how often two of the text's words
+    are the same, and the logarithm of the number of words."""
     if not len(units):
         return np.zeros(FEATURES, dtype=np.float32)
     count = np.bincount(units, minlength=SLOTS)
@@ -113,7 +114,7 @@ def pooled(units: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     weight, held = count[slots] / len(units), vectors[slots]
     mean = weight @ held
     spread = np.sqrt(np.maximum(weight @ (held * held) - mean * mean, 0))
-    return np.concatenate([mean, spread, [np.linalg.norm(mean), np.log1p(len(units) / 2) / 8]]).astype(np.float32)
+    return np.concatenate([mean, spread, [np.linalg.norm(mean), np.sqrt(weight @ weight), np.log1p(len(units) / 2) / 8]]).astype(np.float32)
 
 
 def document_vectors(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
@@ -144,7 +145,8 @@ def fit_network(x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 60
     order = draw.permutation(len(y))
     held, used = order[:len(y) // 5], order[len(y) // 5:]
     center, scale = x[used].mean(0), x[used].std(0) + 1e-6
-    z = (x - center) / scale
+    near = lambda rows: np.clip((rows - center) / scale, -5, 5)  # texts unlike any labelled one stay in known ground
+    z = near(x)
     net = [draw.normal(0, (2 / x.shape[1]) ** 0.5, (x.shape[1], hidden)), np.zeros(hidden),
            draw.normal(0, (1 / hidden) ** 0.5, hidden), np.zeros(1)]
     first, second, step = [np.zeros_like(p) for p in net], [np.zeros_like(p) for p in net], 0
@@ -160,7 +162,7 @@ def fit_network(x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 60
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 p -= 0.003 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    logit = lambda rows: np.maximum((rows - center) / scale @ net[0] + net[1], 0) @ net[2] + net[3]
+    logit = lambda rows: np.maximum(near(rows) @ net[0] + net[1], 0) @ net[2] + net[3]
     temperature = 1.0
     if len(held):
         raw = logit(x[held])
