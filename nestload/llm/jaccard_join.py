@@ -10,15 +10,17 @@ pivot.  A document near several pivots is replicated into their regions.
 
 In a region every document is measured against the pivot.  What lies within the
 radius joins the pivot's component, so a group of copies needs one comparison
-each.  Regions left with several components are joined again: small ones pairwise,
-where the triangle inequality rules pairs out whose distances to the pivot differ
-by more than the radius, and large ones around further pivots.
+each.  Regions left with several components are joined again.  Where few documents
+lie outside the largest component, these are paired with the region, and the
+triangle inequality rules out pairs whose distances to the pivot differ by more than
+the radius.  Other regions go on around further pivots.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,40 +32,61 @@ from nestload.llm.storage import stored
 SHINGLE_WORDS = 5
 SIMILARITY = (3, 4)
 RADIUS = 0.25
-PAIRWISE_REGION = 32
+PIVOTS = 8
+PAIRWISE_OUTSIDE = 512
 CHUNK_SHINGLES = 1 << 21
 COMMON_SHINGLES = 1 << 19
 MEMO_WORDS = 1 << 19
+BLOCK_BYTES = 1 << 20
 
-_MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+# Odd multipliers for the words of a shingle in order, and of the final mixing.
+_PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
+_MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= MEMO_WORDS:
             self.clear()
-        self[word] = number = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+        self[word] = number = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True)
         return number
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = x + _MIX[0]
-    x = (x ^ (x >> np.uint64(30))) * _MIX[1]
-    x = (x ^ (x >> np.uint64(27))) * _MIX[2]
-    return x ^ (x >> np.uint64(31))
+def _shingles(words: np.ndarray, span: int) -> np.ndarray:
+    """Hashes of all runs of ``span`` words."""
+    total = words[:len(words) - span + 1] * _PLACES[0] + np.uint64(span)
+    for i in range(1, span):
+        total += words[i:len(words) - span + 1 + i] * _PLACES[i]
+    total = (total ^ (total >> np.uint64(30))) * _MIX[0]
+    total = (total ^ (total >> np.uint64(27))) * _MIX[1]
+    return total ^ (total >> np.uint64(31))
 
 
-def shingle_set(text: bytes | None, memo: _WordHashes) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct shingles; fewer words than a shingle are one, none are none."""
-    words = text.lower().split() if text else []
-    if not words:
-        return np.zeros(0, dtype=np.uint64)
-    hashes = np.array([memo[w] for w in words], dtype=np.uint64)
-    span = min(SHINGLE_WORDS, len(hashes))
-    total = np.full(len(hashes) - span + 1, span, dtype=np.uint64)
-    for i in range(span):
-        total = _mixed(total ^ hashes[i:i + len(total)])
-    return np.unique(total)
+def shingle_sets(texts: list[bytes | None], memo: _WordHashes) -> Iterator[np.ndarray]:
+    """For each text, the sorted 64-bit hashes of its distinct shingles.
+
+    A text of fewer words than a shingle is one shingle; one without words has none.
+    Texts are hashed together in blocks, a longer text alone.
+    """
+    at = 0
+    while at < len(texts):
+        block, size = [], 0
+        while at < len(texts) and (not block or size < BLOCK_BYTES):
+            text = texts[at] or b""
+            block.append(text.lower().split())
+            size += len(text)
+            at += 1
+        hashes = np.fromiter(chain.from_iterable(map(memo.__getitem__, w) for w in block), dtype=np.int64).view(np.uint64)
+        runs = _shingles(hashes, SHINGLE_WORDS) if len(hashes) >= SHINGLE_WORDS else hashes[:0]
+        first = 0
+        for words in block:
+            last = first + len(words)
+            if len(words) >= SHINGLE_WORDS:
+                found = np.sort(runs[first:last - SHINGLE_WORDS + 1])
+                yield found[np.append(True, found[1:] != found[:-1])]
+            else:
+                yield _shingles(hashes[first:last], len(words)) if words else hashes[:0]
+            first = last
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -94,8 +117,7 @@ def _summaries(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             sets, counts = [], []
-            for text in batch.column(1).to_pylist():
-                shingles = shingle_set(text, memo)
+            for shingles in shingle_sets(batch.column(1).to_pylist(), memo):
                 sets.append(_set_id(shingles))
                 counts.append(len(shingles))
                 if sets[-1] not in chunk:
@@ -124,8 +146,7 @@ def _regions(docs: DataFrame, common: np.ndarray) -> DataFrame:
         memo, frequent, seen = _WordHashes(), shared.value, set()
         for batch in batches:
             keys, sets, sizes = [], [], []
-            for text in batch.column(0).to_pylist():
-                shingles = shingle_set(text, memo)
+            for shingles in shingle_sets(batch.column(0).to_pylist(), memo):
                 set_id = _set_id(shingles)
                 if not len(shingles) or set_id in seen:
                     continue
@@ -155,7 +176,7 @@ def _shingles_of(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = _WordHashes()
         for batch in batches:
-            made = [shingle_set(t, memo).view(np.int64) for t in batch.column(1).to_pylist()]
+            made = [x.view(np.int64) for x in shingle_sets(batch.column(1).to_pylist(), memo)]
             yield pa.RecordBatch.from_pydict({"set_id": batch.column(0), "shingles": pa.array(made, pa.list_(pa.int64()))})
 
     return docs.select("set_id", F.col("text").cast("binary")).mapInArrow(cut, "set_id long, shingles array<long>")
@@ -229,40 +250,42 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links, labels, level = None, None, 0
     members = members.withColumn("pivot_distance", F.lit(None).cast("double"))
     while True:
-        if labels is None:
-            labelled = members.withColumn("component", F.col("set_id"))
-        else:
-            labelled = members.join(labels, F.col("set_id") == F.col("node"), "left").withColumn(
-                "component", F.coalesce("component", "set_id")).drop("node")
-        pivot = F.min_by("set_id", F.xxhash64("set_id", F.lit(level)))
-        regions = labelled.groupBy("shingle").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
-            pivot.alias("pivot"), F.min_by("n", F.xxhash64("set_id", F.lit(level))).alias("pivot_n"),
-            F.min_by("component", F.xxhash64("set_id", F.lit(level))).alias("pivot_component"),
-        ).where("low < high").drop("low", "high")
-        open_rows = stored(spark, labelled.join(regions, "shingle"), f"level-{level}")
-        if open_rows.isEmpty():
+        labelled = members.withColumn("component", F.col("set_id")) if labels is None else members.join(
+            labels, F.col("set_id") == F.col("node"), "left"
+        ).withColumn("component", F.coalesce("component", "set_id")).drop("node")
+        here = F.struct("set_id", "n", "component")
+        pivots = [F.min_by(here, F.xxhash64("set_id", F.lit(level), F.lit(i))) for i in range(PIVOTS if level else 1)]
+        parts = labelled.groupBy("shingle", "component").agg(F.count("*").alias("size"))
+        regions = parts.groupBy("shingle").agg(
+            (F.sum("size") - F.max("size")).alias("outside"), F.max_by("component", "size").alias("main")
+        ).where("outside > 0").join(labelled.groupBy("shingle").agg(F.array_distinct(F.array(*pivots)).alias("pivots")), "shingle")
+        rows = stored(spark, labelled.join(regions, "shingle"), f"level-{level}")
+        if rows.isEmpty():
             break
-        around = open_rows.where((F.col("members") > PAIRWISE_REGION) | F.lit(level == 0))
-        small = open_rows.where((F.col("members") <= PAIRWISE_REGION) & F.lit(level > 0))
-        pairs = around.where((F.col("component") != F.col("pivot_component")) & _sizes_fit(F.col("n"), F.col("pivot_n"))).select(
-            F.col("set_id").alias("a"), F.col("pivot").alias("b"))
-        x, y = small.alias("x"), small.alias("y")
+        around = rows.where((F.col("outside") > PAIRWISE_OUTSIDE) | F.lit(level == 0))
+        paired = rows.where((F.col("outside") <= PAIRWISE_OUTSIDE) & F.lit(level > 0))
+        pairs = around.withColumn("pivot", F.explode("pivots")).where(
+            (F.col("component") != F.col("pivot.component")) & _sizes_fit(F.col("n"), F.col("pivot.n"))
+        ).select(F.col("set_id").alias("a"), F.col("pivot.set_id").alias("b"))
+        # Of each pair at least one lies outside the region's main component.
+        x, y = paired.where("component != main").alias("x"), paired.alias("y")
         apart = F.abs(F.col("x.pivot_distance") - F.col("y.pivot_distance"))
         pairs = pairs.union(
-            x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set_id") < F.col("y.set_id"))
-                   & (F.col("x.component") != F.col("y.component")) & _sizes_fit(F.col("x.n"), F.col("y.n"))
-                   & (F.coalesce(apart, F.lit(0.0)) <= RADIUS + 1e-9))
-            .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+            x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                   & _sizes_fit(F.col("x.n"), F.col("y.n")) & (F.coalesce(apart, F.lit(0.0)) <= RADIUS + 1e-9))
+            .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b"))
         )
         measured = stored(spark, _measured(pairs.distinct(), sets), f"distances-{level}")
         new = measured.where("linked").select("a", "b")
         links = new if links is None else links.union(new)
         labels = connected_components(links)
-        # The pivot has met its whole region; the others go on with their distance to it.
-        distances = measured.select(F.col("a").alias("set_id"), F.col("b").alias("pivot"), "distance")
-        members = around.where(F.col("set_id") != F.col("pivot")).join(distances, ["set_id", "pivot"], "left").select(
-            "shingle", "set_id", "n", F.col("distance").alias("pivot_distance"))
+        # Pivots have met their whole region; the others go on, with their distance to its first pivot.
+        members = around.where(~F.exists("pivots", lambda p: p["set_id"] == F.col("set_id")))
+        if level == 0:
+            members = members.drop("pivot_distance").join(
+                measured.select(F.col("a").alias("a_set"), F.col("b").alias("first"), F.col("distance").alias("pivot_distance")),
+                (F.col("set_id") == F.col("a_set")) & (F.col("pivots")[0]["set_id"] == F.col("first")), "left")
+        members = members.select("shingle", "set_id", "n", "pivot_distance")
         level += 1
 
     if labels is None:

@@ -29,9 +29,9 @@ def expected(rows):
     return sorted((doc_id, len(sets[i]), least[top(i)]) for i, (doc_id, _) in enumerate(rows))
 
 
-@pytest.mark.parametrize("pairwise", [2, 32])
+@pytest.mark.parametrize("pairwise", [2, 512])
 def test_equals_brute_force(spark, monkeypatch, pairwise):
-    monkeypatch.setattr("nestload.llm.jaccard_join.PAIRWISE_REGION", pairwise)
+    monkeypatch.setattr("nestload.llm.jaccard_join.PAIRWISE_OUTSIDE", pairwise)
     for name, docs in corpora(spark):
         rows = [(r["doc_id"], r["text"]) for r in docs.collect()]
         assert sorted(map(tuple, near_duplicate_groups(docs).collect())) == expected(rows), name
