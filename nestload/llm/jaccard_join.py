@@ -38,6 +38,8 @@ CHUNK_SHINGLES = 1 << 21
 COMMON_SHINGLES = 1 << 19
 MEMO_WORDS = 1 << 19
 BLOCK_BYTES = 1 << 20
+PROFILE = 128  # classes of shingles that a set's profile counts
+MARKS = 1 << 24
 
 # Odd multipliers for the words of a shingle in order, and of the final mixing.
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
@@ -97,7 +99,7 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _summaries(docs: DataFrame) -> DataFrame:
-    """A row (doc_id, set_id, n) for each document, and rows (shingle, n) for shingles that several texts share.
+    """A row (doc_id, set_id, n, profile) for each document, and rows (shingle, n) for shingles that several texts share.
 
     Shared shingles are counted within chunks of about two million, so a task's
     memory is bounded and what is common in the corpus shows in many chunks.
@@ -113,13 +115,15 @@ def _summaries(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_pydict({
                 "doc_id": pa.nulls(len(found), pa.int64()), "set_id": pa.nulls(len(found), pa.int64()),
                 "shingle": pa.array(found), "n": pa.array(counts[several].astype(np.int64)),
+                "profile": pa.nulls(len(found), pa.list_(pa.int8())),
             })
 
         for batch in batches:
-            sets, counts = [], []
+            sets, counts, profiles = [], [], []
             for shingles in shingle_sets(batch.column(1).to_pylist(), memo):
                 sets.append(_set_id(shingles))
                 counts.append(len(shingles))
+                profiles.append(np.minimum(np.bincount((shingles % PROFILE).astype(np.int64), minlength=PROFILE), 127).astype(np.int8))
                 if sets[-1] not in chunk:
                     chunk[sets[-1]] = shingles
                     size += len(shingles)
@@ -129,12 +133,13 @@ def _summaries(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0), "set_id": pa.array(sets, pa.int64()),
                 "shingle": pa.nulls(len(sets), pa.int64()), "n": pa.array(counts, pa.int64()),
+                "profile": pa.array(profiles, pa.list_(pa.int8())),
             })
         if chunk:
             yield shared()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        summarise, "doc_id long, set_id long, shingle long, n long"
+        summarise, "doc_id long, set_id long, shingle long, n long, profile array<tinyint>"
     )
 
 
@@ -170,27 +175,64 @@ def _regions(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return docs.select(F.col("text").cast("binary")).mapInArrow(first_quarter, "shingle long, set_id long, n int")
 
 
-def _shingles_of(docs: DataFrame) -> DataFrame:
-    """(set_id, shingles) of the given (set_id, text) rows."""
+def _mark(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(MARKS))
+
+
+def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(set_id, shingles) of at least the documents whose doc_id is wanted.
+
+    The wanted documents are marked in a bit map of fixed size, so that no text is
+    shuffled to find them.  Documents that share a mark come along.
+    """
+    marks = wanted.select(_mark(F.col("doc_id")).alias("mark")).groupBy(F.floor(F.col("mark") / 32).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(mark % 32 as int))")).alias("bits")
+    ).toArrow()
+    words = np.zeros(MARKS // 32, dtype=np.uint32)
+    words[marks.column(0).to_numpy()] = marks.column(1).to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = _WordHashes()
         for batch in batches:
-            made = [x.view(np.int64) for x in shingle_sets(batch.column(1).to_pylist(), memo)]
-            yield pa.RecordBatch.from_pydict({"set_id": batch.column(0), "shingles": pa.array(made, pa.list_(pa.int64()))})
+            mark = batch.column(0).to_numpy()
+            marked = np.flatnonzero(shared.value[mark // 32] >> (mark % 32).astype(np.uint32) & 1)
+            for i in range(0, len(marked), 1000):
+                made = list(shingle_sets(batch.column(1).take(pa.array(marked[i:i + 1000])).to_pylist(), memo))
+                yield pa.RecordBatch.from_pydict({
+                    "set_id": pa.array([_set_id(x) for x in made], pa.int64()),
+                    "shingles": pa.array([x.view(np.int64) for x in made], pa.list_(pa.int64())),
+                })
+
+    return docs.select(_mark(F.col("doc_id").cast("long")), F.col("text").cast("binary")).mapInArrow(
+        cut, "set_id long, shingles array<long>"
+    )
 
-    return docs.select("set_id", F.col("text").cast("binary")).mapInArrow(cut, "set_id long, shingles array<long>")
 
+def _measured(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """The distance of each pair (a, b) that may be linked.
 
-def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The distance of each pair (a, b)."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
+    Profiles come first: their counts differ by no more than the sets do, which
+    rules out most pairs that only share a passage, exactly and without the sets.
+    """
+    spark = docs.sparkSession
+    of = lambda side: sets.select(*[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "doc_id", "n", "profile")])
+    apart = F.aggregate(
+        F.zip_with("profile_a", "profile_b", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda total, x: total + x
+    )
+    near = stored(spark, (
+        pairs.join(of("a"), F.col("a") == F.col("set_id_a")).join(of("b"), F.col("b") == F.col("set_id_b"))
+        .where(apart * (2 * SIMILARITY[1] - 1) <= F.col("n_a") + F.col("n_b")).select("a", "b", "doc_id_a", "doc_id_b")
+    ), "near-pairs")
+    wanted = near.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id"))
+    shingles = stored(spark, _shingles_of(docs, wanted), "near-sets")
+    left = shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
+    right = shingles.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(left, "a").join(right, "b").select(
+    return near.select("a", "b").join(left, "a").join(right, "b").select(
         "a", "b", both.alias("both"), (F.size("of_a") + F.size("of_b") - both).alias("either")
     ).select("a", "b", (1 - F.col("both") / F.col("either")).alias("distance"),
-             (F.col("both") * SIMILARITY[1] >= F.col("either") * SIMILARITY[0]).alias("linked"))
+             (F.col("both") * SIMILARITY[1] >= F.col("either") * SIMILARITY[0]).alias("linked")).distinct()
 
 
 def _sizes_fit(n: Column, m: Column) -> Column:
@@ -242,10 +284,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     several = held.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
     members = stored(spark, held.join(several.where("low < high").select("shingle"), "shingle").distinct(), "regions")
 
-    first = of_docs.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    shared = first.join(members.select("set_id").distinct(), "set_id")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(shared, "doc_id")
-    sets = stored(spark, _shingles_of(texts).dropDuplicates(["set_id"]), "shared-sets")
+    sets = stored(spark, summaries.where("n > 0 and set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("profile").alias("profile")
+    ), "sets")
 
     links, labels, level = None, None, 0
     members = members.withColumn("pivot_distance", F.lit(None).cast("double"))
@@ -275,7 +316,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                    & _sizes_fit(F.col("x.n"), F.col("y.n")) & (F.coalesce(apart, F.lit(0.0)) <= RADIUS + 1e-9))
             .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b"))
         )
-        measured = stored(spark, _measured(pairs.distinct(), sets), f"distances-{level}")
+        measured = stored(spark, _measured(pairs.distinct(), sets, docs), f"distances-{level}")
         new = measured.where("linked").select("a", "b")
         links = new if links is None else links.union(new)
         labels = connected_components(links)
@@ -290,7 +331,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     if labels is None:
         labels = spark.createDataFrame([], "node long, component long")
-    firsts = of_docs.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc")).join(
+    firsts = sets.select("set_id", F.col("doc_id").alias("first_doc")).join(
         labels, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
     groups = firsts.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     of_sets = firsts.join(groups, "component").select("set_id", "component_id")
