@@ -32,7 +32,7 @@ from nestload.llm.storage import stored
 SHINGLE_WORDS = 5
 SIMILARITY = (3, 4)
 RADIUS = 0.25
-PIVOTS = 8
+PIVOTS = 64
 PAIRWISE_OUTSIDE = 512
 CHUNK_SHINGLES = 1 << 21
 COMMON_SHINGLES = 1 << 19
@@ -294,20 +294,27 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         labelled = members.withColumn("component", F.col("set_id")) if labels is None else members.join(
             labels, F.col("set_id") == F.col("node"), "left"
         ).withColumn("component", F.coalesce("component", "set_id")).drop("node")
-        here = F.struct("set_id", "n", "component")
-        pivots = [F.min_by(here, F.xxhash64("set_id", F.lit(level), F.lit(i))) for i in range(PIVOTS if level else 1)]
         parts = labelled.groupBy("shingle", "component").agg(F.count("*").alias("size"))
         regions = parts.groupBy("shingle").agg(
-            (F.sum("size") - F.max("size")).alias("outside"), F.max_by("component", "size").alias("main")
-        ).where("outside > 0").join(labelled.groupBy("shingle").agg(F.array_distinct(F.array(*pivots)).alias("pivots")), "shingle")
-        rows = stored(spark, labelled.join(regions, "shingle"), f"level-{level}")
+            F.sum("size").alias("members"), F.max("size").alias("largest"), F.max_by("component", "size").alias("main")
+        ).where("largest < members")
+        if level == 0:
+            regions = regions.join(labelled.groupBy("shingle").agg(
+                F.min_by("set_id", F.xxhash64("set_id")).alias("first")), "shingle")
+            is_pivot = F.col("set_id") == F.col("first")
+        else:
+            # About PIVOTS documents of each region, drawn anew at every level.
+            is_pivot = F.pmod(F.xxhash64("set_id", F.lit(level)), F.col("members")) < PIVOTS
+        rows = stored(spark, labelled.join(regions, "shingle").withColumn("is_pivot", is_pivot), f"level-{level}")
         if rows.isEmpty():
             break
-        around = rows.where((F.col("outside") > PAIRWISE_OUTSIDE) | F.lit(level == 0))
-        paired = rows.where((F.col("outside") <= PAIRWISE_OUTSIDE) & F.lit(level > 0))
-        pairs = around.withColumn("pivot", F.explode("pivots")).where(
-            (F.col("component") != F.col("pivot.component")) & _sizes_fit(F.col("n"), F.col("pivot.n"))
-        ).select(F.col("set_id").alias("a"), F.col("pivot.set_id").alias("b"))
+        outside = F.col("members") - F.col("largest")
+        around = rows.where((outside > PAIRWISE_OUTSIDE) | F.lit(level == 0))
+        paired = rows.where((outside <= PAIRWISE_OUTSIDE) & F.lit(level > 0))
+        x, y = around.alias("x"), around.where("is_pivot").alias("y")
+        pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                       & _sizes_fit(F.col("x.n"), F.col("y.n"))
+                       ).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         # Of each pair at least one lies outside the region's main component.
         x, y = paired.where("component != main").alias("x"), paired.alias("y")
         apart = F.abs(F.col("x.pivot_distance") - F.col("y.pivot_distance"))
@@ -321,11 +328,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         links = new if links is None else links.union(new)
         labels = connected_components(links)
         # Pivots have met their whole region; the others go on, with their distance to its first pivot.
-        members = around.where(~F.exists("pivots", lambda p: p["set_id"] == F.col("set_id")))
+        members = around.where("not is_pivot")
         if level == 0:
-            members = members.drop("pivot_distance").join(
-                measured.select(F.col("a").alias("a_set"), F.col("b").alias("first"), F.col("distance").alias("pivot_distance")),
-                (F.col("set_id") == F.col("a_set")) & (F.col("pivots")[0]["set_id"] == F.col("first")), "left")
+            distances = measured.select(F.col("a").alias("set_id"), F.col("b").alias("first"), F.col("distance").alias("pivot_distance"))
+            members = members.drop("pivot_distance").join(distances, ["set_id", "first"], "left")
         members = members.select("shingle", "set_id", "n", "pivot_distance")
         level += 1
 
