@@ -64,7 +64,8 @@ def merge_or_create(
     The batch is reduced to one row per key under ``order`` and checked for
     emptiness (an empty batch writes nothing and creates nothing).  It is then
     bound by name to ``schema`` and upserted, or written as the first version.
-    Returns whether anything was written.  Reloading the same batch leaves the
+    A table that the session does not know is found by its path, as in a new
+    process.  Returns whether anything was written.  Reloading the same batch leaves the
     table's rows unchanged.
     """
     if is_empty_batch(batch):
@@ -72,9 +73,9 @@ def merge_or_create(
     conformed = conform_schema(dedupe_by_key(batch, keys, order), schema)
     qualified = tables.qualified(namespace, name)
     tables.ensure_namespace(spark, namespace, namespace_location)
-    if tables.table_exists(spark, qualified):
-        current = spark.table(qualified)
+    current = tables.reopen_table(spark, namespace, name, path)
+    if current is not None:
         tables.write_new_version(spark, qualified, upsert(current, conformed, keys), path)
     else:
-        tables.create_table(spark, namespace, name, conformed, path)
+        tables.start_table(spark, namespace, name, conformed, path)
     return True

@@ -42,6 +42,22 @@ def open_table(spark: SparkSession, qualified_name: str) -> DataFrame | None:
     return spark.table(qualified_name)
 
 
+def _write_version(df: DataFrame, path: str) -> str:
+    version = f"{path.rstrip('/')}/_versions/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    df.write.format("parquet").mode("errorifexists").save(version)
+    return version
+
+
+def start_table(spark: SparkSession, namespace: str, name: str, df: DataFrame, path: str) -> None:
+    """Write a table's first version, also where an earlier first write broke off and left files."""
+    fs, base = _fs(spark, path)
+    if fs.exists(base):
+        _write_version(df, path)
+        reopen_table(spark, namespace, name, path)
+    else:
+        create_table(spark, namespace, name, df, path)
+
+
 def write_new_version(spark: SparkSession, qualified_name: str, df: DataFrame, path: str) -> str:
     """Write ``df`` as a new version under ``path`` and point the table at it.
 
@@ -49,8 +65,7 @@ def write_new_version(spark: SparkSession, qualified_name: str, df: DataFrame, p
     write leaves the previous version in place.  ``df`` may read the current
     version: nothing is overwritten.
     """
-    version = f"{path.rstrip('/')}/_versions/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    df.write.format("parquet").mode("errorifexists").save(version)
+    version = _write_version(df, path)
     spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION '{version}'")
     spark.catalog.refreshTable(qualified_name.replace("`", ""))
     return version

@@ -10,6 +10,7 @@ side effects and a retried task fetches again, so land the result (see
 
 from __future__ import annotations
 
+import http.client
 import time
 import urllib.error
 import urllib.parse
@@ -61,7 +62,7 @@ class HttpTransport:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, TimeoutError):
+        except (OSError, http.client.HTTPException):  # no answer, or one that broke off
             return None, None
 
 
