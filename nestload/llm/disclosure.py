@@ -28,6 +28,7 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 TERM = r"[\p{L}]{3,}"
 DISCLOSURE = 0.9
 MIN_CONTEXTS = 3
+CONTEXT_SHARE = 32  # one in so many contexts is counted first
 SPAN = "array<struct<kind:string,start:int,stop:int,value:string>>"
 
 
@@ -89,39 +90,47 @@ def _terms(line: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(rest), F.lit(TERM), F.lit(0)))
 
 
-def revealing_terms(found: DataFrame) -> DataFrame:
+def revealing_terms(docs: DataFrame, holders: DataFrame) -> DataFrame:
     """(value, term) for terms whose disclosure of an entity reaches the threshold.
 
-    ``found`` has text and entities.  Contexts are the distinct lines of the corpus,
-    so copies of a document are no further evidence.  A term needs MIN_CONTEXTS
-    contexts with the entity to be judged.
+    ``docs`` has the text of all documents, ``holders`` text and entities of those
+    with personal data.  Contexts are the distinct lines of the corpus, so copies of a
+    document are no further evidence.  A term needs MIN_CONTEXTS contexts with the
+    entity to be judged.
+
+    A term reveals an entity only up to a number of contexts.  Most words exceed it
+    within a small share of the contexts already, so only the others are counted in all.
     """
-    lines = F.explode(F.split("text", "\n", -1)).alias("line")
+    spark = docs.sparkSession
     near = (
-        found.where(F.size("entities") > 0)
+        holders
         .select(F.explode(F.array_distinct(F.transform("entities", lambda s: s["value"]))).alias("value"), "text")
         .select("value", F.explode(F.filter(F.split("text", "\n", -1), lambda x: F.contains(x, F.col("value")))).alias("line"))
         .select("value", F.xxhash64("line").alias("context"), "line").dropDuplicates(["value", "context"])
     )
-    near = stored(found.sparkSession, near, "entity-contexts")
+    near = stored(spark, near, "entity-contexts")
     entities = near.groupBy("value").agg(F.count("*").alias("of_value")).where(F.col("of_value") >= MIN_CONTEXTS)
-    together = stored(found.sparkSession, (
+    together = stored(spark, (
         near.join(entities, "value").select("value", "of_value", F.explode(_terms(F.col("line"))).alias("term"))
         .groupBy("value", "of_value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_CONTEXTS)
     ), "entity-terms")
-    contexts = found.select(lines).select("line", F.xxhash64("line").alias("context"))
-    terms = (
-        contexts.select("context", F.explode(_terms(F.col("line"))).alias("term"))
-        .join(together.select("term").distinct(), "term", "left_semi")
-        .distinct().groupBy("term").agg(F.count("*").alias("of_term"))
-    )
-    total = contexts.agg(F.approx_count_distinct("context").alias("total"))
-    information = F.log(F.col("total") / F.col("of_value"))
-    mutual = F.log(F.col("both") * F.col("total") / (F.col("of_term") * F.col("of_value")))
-    return (
-        together.join(terms, "term").join(F.broadcast(total))
-        .where((information > 0) & (mutual >= DISCLOSURE * information)).select("value", "term")
+    contexts = docs.select(F.explode(F.split("text", "\n", -1)).alias("line")).select("line", F.xxhash64("line").alias("context"))
+    total = stored(spark, contexts.agg(F.approx_count_distinct("context").alias("total")), "context-count")
+    judged = together.join(F.broadcast(total)).where(F.col("total") > F.col("of_value")).withColumn(
+        "most", F.col("both") * F.pow(F.col("total") / F.col("of_value"), F.lit(1 - DISCLOSURE)) * (1 + 1e-9)
     )
+    limits = stored(spark, judged.groupBy("term").agg(F.max("most").alias("most")), "term-limits")
+
+    def counted(lines: DataFrame, terms: DataFrame) -> DataFrame:
+        return (
+            lines.select("context", F.explode(_terms(F.col("line"))).alias("term"))
+            .join(terms.select("term"), "term", "left_semi")
+            .distinct().groupBy("term").agg(F.count("*").alias("of_term"))
+        )
+
+    frequent = counted(contexts.where(F.col("context") % CONTEXT_SHARE == 0), limits).join(limits, "term").where("of_term > most")
+    rare = stored(spark, limits.join(frequent.select("term"), "term", "left_anti"), "rare-terms")
+    return judged.join(counted(contexts, rare), "term").where("of_term <= most").select("value", "term")
 
 
 def masked(text: Column, found: Column) -> Column:
@@ -144,16 +153,22 @@ def sanitise(docs: DataFrame) -> DataFrame:
     ``entities`` are spans of personal data; ``terms`` those of revealing terms, in
     documents that hold the entity they reveal.  A null text is an empty one.
     """
-    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("entities", entity_spans(F.col("text")))
-    revealing = revealing_terms(found)
+    spark = docs.sparkSession
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    entities = entity_spans(F.col("text"))
+    holders = stored(spark, docs.where(F.size(entities) > 0).withColumn("entities", entities), "personal-data")
     of_docs = (
-        found.where(F.size("entities") > 0)
-        .select("doc_id", F.explode(F.transform("entities", lambda s: s["value"])).alias("value"))
-        .join(revealing, "value").groupBy(F.col("doc_id").alias("_doc"))
+        holders.select("doc_id", F.explode(F.transform("entities", lambda s: s["value"])).alias("value"))
+        .join(revealing_terms(docs, holders), "value").groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})")).alias("_pattern"))
     )
     apart = lambda s: ~F.exists("entities", lambda e: (e["start"] < s["stop"]) & (s["start"] < e["stop"]))
     terms = F.when(F.col("_pattern").isNotNull(), F.filter(spans(F.col("text"), "term", F.col("_pattern")), apart))
-    return found.join(of_docs, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").withColumn(
-        "terms", F.coalesce(terms, F.array().cast(SPAN))
+    none = F.array().cast(SPAN)
+    cleaned = holders.join(of_docs, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").withColumn(
+        "terms", F.coalesce(terms, none)
     ).select("doc_id", "entities", "terms", masked(F.col("text"), F.concat("entities", "terms")).alias("text"))
+    # Texts without personal data stay as they are and need no shuffle.
+    return cleaned.unionByName(docs.where(F.size(entities) == 0).select(
+        "doc_id", none.alias("entities"), none.alias("terms"), "text"
+    ))
