@@ -15,7 +15,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pandas as pd
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from nestload.sources.responses import MAX_ATTEMPTS
 
+CHUNK_CHARS = 1 << 25  # a task hands its responses on when their bodies reach this length
 FETCH_SCHEMA = "request_id bigint, attempts int, status int, body string"
 
 Transport = Callable[[Mapping[str, Any], int], tuple]
@@ -46,15 +47,28 @@ class ReplayTransport:
 
 
 class HttpTransport:
-    """GET ``<base_url><endpoint>?offset=…&limit=…&city=…&state_code=…`` with the request's headers."""
+    """GET ``<base_url><endpoint>?<parameters>`` with the request's headers.
 
-    def __init__(self, base_url: str, timeout: float = 30.0):
+    Parameters are the request's ``columns`` and then ``params``, the same for all
+    requests.  Names and values are sent as they are, whole numbers in plain digits;
+    a null value is not sent.
+    """
+
+    def __init__(self, base_url: str, timeout: float = 30.0, params: Mapping[str, Any] | None = None,
+                 columns: Sequence[str] = ("offset", "limit", "city", "state_code")):
         self.base_url = base_url.rstrip("/") + "/"
         self.timeout = timeout
+        self.params = dict(params or {})
+        self.columns = tuple(columns)
+
+    def parameters(self, request: Mapping[str, Any]) -> dict[str, Any]:
+        found = {k: request.get(k) for k in self.columns} | self.params
+        # pandas holds whole numbers next to nulls as floats.
+        whole = {k: int(v) if isinstance(v, float) and v.is_integer() else v for k, v in found.items()}
+        return {k: v for k, v in whole.items() if not pd.isna(v)}
 
     def __call__(self, request: Mapping[str, Any], attempt: int) -> tuple:
-        params = {k: request.get(k) for k in ("offset", "limit", "city", "state_code") if request.get(k) is not None}
-        url = self.base_url + str(request["endpoint"]) + "?" + urllib.parse.urlencode(params)
+        url = self.base_url + str(request["endpoint"]) + "?" + urllib.parse.urlencode(self.parameters(request))
         headers = {h["name"]: h["value"] for h in (request.get("headers") if request.get("headers") is not None else [])}
         req = urllib.request.Request(url, headers=headers, method="GET")
         try:
@@ -115,6 +129,12 @@ def fetch_one(
     }
 
 
+def _as_frame(rows: list[dict]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["request_id", "attempts", "status", "body"]).astype(
+        {"request_id": "int64", "attempts": "int32", "status": "Int32"}
+    )
+
+
 def fetch(
     requests: DataFrame,
     transport: Transport,
@@ -136,13 +156,14 @@ def fetch(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         limiter = RateLimiter(per_task_rate)
         for pdf in batches:
-            rows = [
-                fetch_one(req, transport, limiter, max_attempts, backoff_base, backoff_cap)
-                for req in pdf.to_dict("records")
-            ]
-            yield pd.DataFrame(rows, columns=["request_id", "attempts", "status", "body"]).astype(
-                {"request_id": "int64", "attempts": "int32", "status": "Int32"}
-            )
+            rows, held = [], 0
+            for req in pdf.to_dict("records"):
+                rows.append(fetch_one(req, transport, limiter, max_attempts, backoff_base, backoff_cap))
+                held += len(rows[-1]["body"] or "")
+                if held >= CHUNK_CHARS:
+                    yield _as_frame(rows)
+                    rows, held = [], 0
+            yield _as_frame(rows)
 
     return requests.repartition(parallelism, "request_id").mapInPandas(run, FETCH_SCHEMA)
 

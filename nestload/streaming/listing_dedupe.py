@@ -1,133 +1,81 @@
 """Dropping repeated deliveries from the listings stream.
 
 A delivery is identified by (feed, batch_date, property_id, last_update,
-price), nulls matching nulls.  Rows of one identity arriving within the
-repeat window of its first arrival are repeats.  Each identity is emitted
-once, at its first arrival; later repeats only raise its delivery count.  The
-per-identity state is dropped once the event-time watermark passes the end of
-its window, so the state stays bounded by the window, not by the stream.
+price), nulls matching nulls; all rows of one identity are repeats of one
+delivery, however far apart they arrive.  Each micro-batch stores its counts per
+identity and, once, the identities that no earlier micro-batch held.  Both go
+to a folder of the micro-batch, so its replay after a failure rewrites them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
+
+from nestload.operators.merge import null_safe_condition
+from nestload.streaming.keyed_state import read_state
 
 IDENTITY = ["feed", "batch_date", "property_id", "last_update", "price"]
-OUTPUT_DDL = (
-    "feed string, batch_date date, property_id string, last_update string, price bigint, "
-    "first_arrived_at timestamp_ntz, n_deliveries bigint, first_seen boolean"
-)
-STATE_DDL = "first_arrived_us bigint, n_deliveries bigint"
-RESULT_DDL = (
+FIRST_DDL = (
     "feed string, batch_date date, property_id string, last_update string, price bigint, "
-    "first_arrived_at timestamp_ntz, n_deliveries bigint"
+    "first_arrived_at timestamp_ntz"
 )
+RESULT_DDL = FIRST_DDL + ", n_deliveries bigint"
 
 
-_EPOCH = dt.datetime(1970, 1, 1)
-
-
-def _micros(ts) -> int:
-    ts = pd.Timestamp(ts)
-    if ts.tzinfo:
-        ts = ts.tz_convert("UTC").tz_localize(None)
-    return (ts.to_pydatetime() - _EPOCH) // dt.timedelta(microseconds=1)
-
-
-def _track(window: dt.timedelta):
-    def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        n_new, first_new = 0, None
-        for pdf in batches:
-            n_new += len(pdf)
-            m = pdf["arrived_at"].min()
-            first_new = m if first_new is None or m < first_new else first_new
-        if state.exists:
-            first_us, n = state.get
-            seen = False
-        else:
-            first_us, n, seen = _micros(first_new), 0, True
-        n += n_new
-        state.update((first_us, n))
-        state.setTimeoutTimestamp((first_us + window // dt.timedelta(microseconds=1)) // 1000)
-        first = _EPOCH + dt.timedelta(microseconds=first_us)
-        yield pd.DataFrame(
-            [[*key, first, n, seen]],
-            columns=[*IDENTITY, "first_arrived_at", "n_deliveries", "first_seen"],
-        )
-
-    return track
-
-
-def dedupe_deliveries(stream: DataFrame, window_days: int = 7) -> DataFrame:
-    """For each identity: one row at its first arrival, then an updated count at each repeat."""
-    return (
-        stream.withColumn("_event_ts", F.col("arrived_at").cast("timestamp"))
-        .withWatermark("_event_ts", f"{window_days} days")
-        .groupBy(*IDENTITY)
-        .applyInPandasWithState(
-            _track(dt.timedelta(days=window_days)),
-            OUTPUT_DDL,
-            STATE_DDL,
-            "update",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+def _stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    return read_state(spark, path, StructType.fromDDL(ddl + ", batch bigint"), "batch")
+
+
+def store_deliveries(batch: DataFrame, batch_id: int, first_arrivals_path: str, deliveries_path: str) -> None:
+    """Store one micro-batch: its counts per identity, and the identities seen for the first time.
+
+    Earlier identities are read only for the batch dates that the micro-batch spans.
+    """
+    spark = batch.sparkSession
+    counts_path = f"{deliveries_path}/batch={batch_id}"
+    batch.groupBy(*IDENTITY).agg(
+        F.min("arrived_at").alias("first_arrived_at"), F.count(F.lit(1)).alias("n_deliveries")
+    ).write.mode("overwrite").parquet(counts_path)
+    counts = spark.read.schema(RESULT_DDL).parquet(counts_path)
+    low, high = counts.agg(F.min("batch_date"), F.max("batch_date")).first()
+    earlier = _stored(spark, first_arrivals_path, FIRST_DDL).where(
+        (F.col("batch") < batch_id) & (F.col("batch_date").between(F.lit(low), F.lit(high)) | F.col("batch_date").isNull())
     )
+    counts.join(earlier, null_safe_condition(counts, earlier, IDENTITY), "left_anti").drop("n_deliveries").write.mode(
+        "overwrite"
+    ).parquet(f"{first_arrivals_path}/batch={batch_id}")
 
 
 def start_dedupe_stream(
     spark: SparkSession,
     source_dir: str,
-    schema,
+    schema: StructType,
     checkpoint: str,
     first_arrivals_path: str,
     deliveries_path: str,
     max_files_per_trigger: int | None = None,
-    window_days: int = 7,
 ) -> StreamingQuery:
-    """Stream listing files; append first arrivals once, and keep per-identity counts current.
-
-    First arrivals go to ``first_arrivals_path`` (append, one row per identity).
-    Counts are kept in ``deliveries_path``, one folder per micro-batch id, so a
-    replayed micro-batch rewrites its own folder instead of adding rows twice.
-    """
+    """Stream listing files; write each identity once at its first arrival, and count its deliveries."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    updates = dedupe_deliveries(reader.parquet(source_dir), window_days)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.where(F.col("first_seen")).drop("first_seen", "n_deliveries").write.mode("overwrite").parquet(
-                f"{first_arrivals_path}/batch={batch_id}"
-            )
-            batch.drop("first_seen").write.mode("overwrite").parquet(f"{deliveries_path}/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        store_deliveries(batch, batch_id, first_arrivals_path, deliveries_path)
 
     return (
-        updates.writeStream.foreachBatch(sink)
+        reader.parquet(source_dir).select(*IDENTITY, "arrived_at").writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
-        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
 
 
 def current_deliveries(spark: SparkSession, deliveries_path: str) -> DataFrame:
-    """The latest count of every identity across all micro-batches written so far."""
-    from nestload.operators.dedupe import dedupe_by_key
-
-    rows = spark.read.schema(RESULT_DDL + ", batch bigint").parquet(deliveries_path)
-    latest = dedupe_by_key(rows, IDENTITY, [F.col("n_deliveries").desc(), F.col("batch").desc()])
-    return latest.select(*[f.split()[0] for f in RESULT_DDL.split(", ")])
+    """First arrival and number of deliveries of every identity across all micro-batches."""
+    return _stored(spark, deliveries_path, RESULT_DDL).groupBy(*IDENTITY).agg(
+        F.min("first_arrived_at").alias("first_arrived_at"), F.sum("n_deliveries").alias("n_deliveries")
+    )

@@ -83,9 +83,13 @@ def process_response_batch(
     if changed.isEmpty():
         return
     keep = ["request_id", "endpoint", "batch_date"]
+    # One row without a position or reason stands for each answered request, so that a
+    # newly accepted response without records or faults also replaces the earlier rows.
+    answered = changed.select(*keep)
     facts = preprocess.record_facts(changed).select(*keep, "envelope_rest", "facts").persist()
     try:
         records = preprocess.kept_records(facts, keep).select(*StructType.fromDDL(RECORDS_DDL).fieldNames())
+        records = records.unionByName(answered, allowMissingColumns=True)
         keyed_state.replace_keys(
             spark, paths.records, StructType.fromDDL(RECORDS_DDL), records, ["request_id"], "batch_date"
         )
@@ -94,11 +98,13 @@ def process_response_batch(
         facts.unpersist()
     split = ingest.split_good_and_quarantine(changed, model.listing_schema())
     q_schema = StructType.fromDDL(QUARANTINE_DDL)
-    keyed_state.replace_keys(spark, paths.quarantine, q_schema, split.quarantine, ["request_id"], "batch_date")
+    quarantine = split.quarantine.select(*q_schema.fieldNames()).unionByName(answered, allowMissingColumns=True)
+    keyed_state.replace_keys(spark, paths.quarantine, q_schema, quarantine, ["request_id"], "batch_date")
     # Running counts: recount only the batch dates this micro-batch touched.
     touched = changed.select("batch_date").distinct()
     counts = (
         keyed_state.read_state(spark, paths.quarantine, q_schema, "batch_date")
+        .where(F.col("reason").isNotNull())
         .join(touched, "batch_date", "left_semi")
         .groupBy("batch_date", "reason")
         .agg(F.count(F.lit(1)).alias("n_items"))
@@ -136,9 +142,8 @@ def start_response_stream(
 
 def stream_records(spark: SparkSession, paths: ResponseStreamPaths) -> DataFrame:
     """Current preprocessed records: request_id, pos, property_id, fingerprint."""
-    return keyed_state.read_state(spark, paths.records, StructType.fromDDL(RECORDS_DDL), "batch_date").select(
-        "request_id", "pos", "property_id", "fingerprint"
-    )
+    records = keyed_state.read_state(spark, paths.records, StructType.fromDDL(RECORDS_DDL), "batch_date")
+    return records.where(F.col("pos").isNotNull()).select("request_id", "pos", "property_id", "fingerprint")
 
 
 def quarantine_counts(spark: SparkSession, paths: ResponseStreamPaths) -> DataFrame:

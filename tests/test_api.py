@@ -100,3 +100,14 @@ def test_http_transport_builds_requests(monkeypatch):
     assert seen["url"] == "https://listings-api.test/v2/list-sold?offset=0&limit=50&city=Ames+"
     assert seen["headers"] == {"X-api-key": "made-up-key"} and seen["timeout"] == 5
     assert transport({**request, "endpoint": "fail"}, 1) == (503, "try later")
+    free = api.HttpTransport("https://listings-api.test", params={"q": "größer=100% ", "sort": None}, columns=["offset", "zip"])
+    assert free.parameters({"offset": 50.0, "zip": float("nan"), "city": "Ames"}) == {"offset": 50, "q": "größer=100% "}
+    free({"endpoint": "any"}, 1)
+    assert seen["url"] == "https://listings-api.test/any?q=gr%C3%B6%C3%9Fer%3D100%25+"
+
+
+def test_responses_are_handed_on_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(api, "CHUNK_CHARS", 20)
+    requests = spark.createDataFrame([(i,) for i in range(30)], "request_id bigint")
+    found = api.fetch(requests, Scripted({}), parallelism=2, backoff_base=0.0).collect()
+    assert sorted((r.request_id, r.body) for r in found) == [(i, f'{{"id": {i}}}') for i in range(30)]
