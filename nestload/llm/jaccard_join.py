@@ -6,7 +6,9 @@ Two documents link when their shingle sets have a Jaccard similarity of at least
 around the pivots that can matter to a document.  Sets are ordered from rare to
 common shingles; linked sets share one of the first quarter of theirs.  Each such
 shingle opens a region, the documents holding it there, with one of them as its
-pivot.  A document near several pivots is replicated into their regions.
+pivot.  A document near several pivots is replicated into their regions.  Where a
+shingle stands in two sets bounds what they share from there on, so a pair meets only
+in regions where enough can follow.
 
 In a region every document is measured against the pivot.  What lies within the
 radius joins the pivot's component, so a group of copies needs one comparison
@@ -33,6 +35,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = (3, 4)
 RADIUS = 0.25
 PIVOTS = 64
+DRAWS = 1 << 31
 PAIRWISE_OUTSIDE = 512
 CHUNK_SHINGLES = 1 << 21
 COMMON_SHINGLES = 1 << 19
@@ -144,13 +147,16 @@ def _summaries(docs: DataFrame) -> DataFrame:
 
 
 def _regions(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(shingle, set_id, n): the first quarter of every set, common shingles last."""
+    """(shingle, set_id, n, rest): the first quarter of every set, common shingles last.
+
+    ``rest`` counts the set's shingles from this one on.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def first_quarter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, frequent, seen = _WordHashes(), shared.value, set()
         for batch in batches:
-            keys, sets, sizes = [], [], []
+            keys, sets, sizes, rests = [], [], [], []
             for shingles in shingle_sets(batch.column(0).to_pylist(), memo):
                 set_id = _set_id(shingles)
                 if not len(shingles) or set_id in seen:
@@ -166,13 +172,15 @@ def _regions(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 keys.append(shingles[:length])
                 sets.append(np.full(length, set_id, dtype=np.int64))
                 sizes.append(np.full(length, n, dtype=np.int32))
+                rests.append(np.arange(n, n - length, -1, dtype=np.int32))
             if keys:
                 yield pa.RecordBatch.from_pydict({
                     "shingle": pa.array(np.concatenate(keys).view(np.int64)),
                     "set_id": pa.array(np.concatenate(sets)), "n": pa.array(np.concatenate(sizes)),
+                    "rest": pa.array(np.concatenate(rests)),
                 })
 
-    return docs.select(F.col("text").cast("binary")).mapInArrow(first_quarter, "shingle long, set_id long, n int")
+    return docs.select(F.col("text").cast("binary")).mapInArrow(first_quarter, "shingle long, set_id long, n int, rest int")
 
 
 def _mark(doc_id: Column) -> Column:
@@ -235,9 +243,10 @@ def _measured(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
              (F.col("both") * SIMILARITY[1] >= F.col("either") * SIMILARITY[0]).alias("linked")).distinct()
 
 
-def _sizes_fit(n: Column, m: Column) -> Column:
-    """Whether sets of these sizes can be similar enough."""
-    return F.least(n, m) * SIMILARITY[1] >= F.greatest(n, m) * SIMILARITY[0]
+def _can_link(x: str, y: str) -> Column:
+    """Whether two sets can be similar enough if the region's shingle is the first that they share."""
+    shared = F.least(f"{x}.rest", f"{y}.rest")
+    return shared * (SIMILARITY[0] + SIMILARITY[1]) >= (F.col(f"{x}.n") + F.col(f"{y}.n")) * SIMILARITY[0]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -263,6 +272,25 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _merged(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Labels (node, component) after adding links (a, b).
+
+    Links between the same two components count once, so a group that has come
+    together costs no more than one link for each document that joins it.
+    """
+    if labels is None:
+        return connected_components(links)
+    of = lambda side: labels.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}"))
+    between = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        F.coalesce("component_a", "a").alias("a"), F.coalesce("component_b", "b").alias("b")
+    ).where("a != b").distinct()
+    joined = connected_components(between)
+    moved = joined.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return stored(links.sparkSession, labels.join(moved, "component", "left").select(
+        "node", F.coalesce("into", "component").alias("component")
+    ).union(joined.join(labels.select("node"), "node", "left_anti")), "labels")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document row.
 
@@ -280,15 +308,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     common = np.sort(common.column(0).to_numpy().astype(np.int64).view(np.uint64))
 
-    held = _regions(docs, common)
-    several = held.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    members = stored(spark, held.join(several.where("low < high").select("shingle"), "shingle").distinct(), "regions")
+    # One exchange by shingle serves the count of a region's sets and the join with it.
+    held = _regions(docs, common).repartition("shingle")
+    most = F.max(F.col("rest") * (SIMILARITY[0] + SIMILARITY[1]) - F.col("n") * 2 * SIMILARITY[0])
+    several = held.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), most.alias("most"))
+    # The smaller set of a linked pair has its first shared shingle where ``most`` is not negative.
+    several = several.where("low < high and most >= 0").select("shingle")
+    members = stored(spark, held.join(several, "shingle").distinct(), "regions")
 
     sets = stored(spark, summaries.where("n > 0 and set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("profile").alias("profile")
     ), "sets")
 
-    links, labels, level = None, None, 0
+    labels, level = None, 0
     members = members.withColumn("pivot_distance", F.lit(None).cast("double"))
     while True:
         labelled = members.withColumn("component", F.col("set_id")) if labels is None else members.join(
@@ -303,8 +335,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 F.min_by("set_id", F.xxhash64("set_id")).alias("first")), "shingle")
             is_pivot = F.col("set_id") == F.col("first")
         else:
-            # About PIVOTS documents of each region, drawn anew at every level.
-            is_pivot = F.pmod(F.xxhash64("set_id", F.lit(level)), F.col("members")) < PIVOTS
+            # About PIVOTS documents of each region, drawn anew at every level.  Regions of the
+            # same documents draw the same ones, so their pairs are measured once.
+            draw = F.pmod(F.xxhash64("set_id", F.lit(level)), F.lit(DRAWS))
+            is_pivot = draw * F.col("members") < PIVOTS * DRAWS
         rows = stored(spark, labelled.join(regions, "shingle").withColumn("is_pivot", is_pivot), f"level-{level}")
         if rows.isEmpty():
             break
@@ -313,26 +347,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         paired = rows.where((outside <= PAIRWISE_OUTSIDE) & F.lit(level > 0))
         x, y = around.alias("x"), around.where("is_pivot").alias("y")
         pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
-                       & _sizes_fit(F.col("x.n"), F.col("y.n"))
+                       & _can_link("x", "y")
                        ).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         # Of each pair at least one lies outside the region's main component.
         x, y = paired.where("component != main").alias("x"), paired.alias("y")
         apart = F.abs(F.col("x.pivot_distance") - F.col("y.pivot_distance"))
         pairs = pairs.union(
             x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
-                   & _sizes_fit(F.col("x.n"), F.col("y.n")) & (F.coalesce(apart, F.lit(0.0)) <= RADIUS + 1e-9))
+                   & _can_link("x", "y") & (F.coalesce(apart, F.lit(0.0)) <= RADIUS + 1e-9))
             .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b"))
         )
         measured = stored(spark, _measured(pairs.distinct(), sets, docs), f"distances-{level}")
-        new = measured.where("linked").select("a", "b")
-        links = new if links is None else links.union(new)
-        labels = connected_components(links)
+        labels = _merged(labels, measured.where("linked").select("a", "b"))
         # Pivots have met their whole region; the others go on, with their distance to its first pivot.
         members = around.where("not is_pivot")
         if level == 0:
             distances = measured.select(F.col("a").alias("set_id"), F.col("b").alias("first"), F.col("distance").alias("pivot_distance"))
             members = members.drop("pivot_distance").join(distances, ["set_id", "first"], "left")
-        members = members.select("shingle", "set_id", "n", "pivot_distance")
+        members = members.select("shingle", "set_id", "n", "rest", "pivot_distance")
         level += 1
 
     if labels is None:
