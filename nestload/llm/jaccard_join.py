@@ -233,7 +233,8 @@ def _measured(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
         .where(apart * (2 * SIMILARITY[1] - 1) <= F.col("n_a") + F.col("n_b")).select("a", "b", "doc_id_a", "doc_id_b")
     ), "near-pairs")
     wanted = near.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id"))
-    shingles = stored(spark, _shingles_of(docs, wanted), "near-sets")
+    # Both joins read one exchange of the sets, so these are cut and written once.
+    shingles = _shingles_of(docs, wanted).repartition("set_id")
     left = shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
     right = shingles.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
