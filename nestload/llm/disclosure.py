@@ -150,25 +150,21 @@ def masked(text: Column, found: Column) -> Column:
 def sanitise(docs: DataFrame) -> DataFrame:
     """(doc_id, entities, terms, text) of every document row, the text with all spans masked.
 
-    ``entities`` are spans of personal data; ``terms`` those of revealing terms, in
-    documents that hold the entity they reveal.  A null text is an empty one.
+    ``entities`` are spans of personal data; ``terms`` those of revealing terms, also in
+    documents that do not hold the entity they reveal.  A null text is an empty one.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    entities = entity_spans(F.col("text"))
+    entities, none = entity_spans(F.col("text")), F.array().cast(SPAN)
     holders = stored(spark, docs.where(F.size(entities) > 0).withColumn("entities", entities), "personal-data")
-    of_docs = (
-        holders.select("doc_id", F.explode(F.transform("entities", lambda s: s["value"])).alias("value"))
-        .join(revealing_terms(docs, holders), "value").groupBy(F.col("doc_id").alias("_doc"))
-        .agg(F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})")).alias("_pattern"))
-    )
+    revealing = stored(spark, revealing_terms(docs, holders).select("term").distinct(), "revealing-terms")
+    words = docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).join(revealing, "term", "left_semi")
+    patterns = stored(spark, words.groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})")).alias("_pattern")
+    ), "term-patterns")
     apart = lambda s: ~F.exists("entities", lambda e: (e["start"] < s["stop"]) & (s["start"] < e["stop"]))
     terms = F.when(F.col("_pattern").isNotNull(), F.filter(spans(F.col("text"), "term", F.col("_pattern")), apart))
-    none = F.array().cast(SPAN)
-    cleaned = holders.join(of_docs, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").withColumn(
+    others = docs.where(F.size(entities) == 0).withColumn("entities", none)
+    return holders.unionByName(others).join(patterns, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").withColumn(
         "terms", F.coalesce(terms, none)
     ).select("doc_id", "entities", "terms", masked(F.col("text"), F.concat("entities", "terms")).alias("text"))
-    # Texts without personal data stay as they are and need no shuffle.
-    return cleaned.unionByName(docs.where(F.size(entities) == 0).select(
-        "doc_id", none.alias("entities"), none.alias("terms"), "text"
-    ))

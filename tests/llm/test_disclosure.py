@@ -59,3 +59,14 @@ def test_a_term_seen_only_beside_an_entity_is_masked_with_it(spark):
 def test_copies_of_a_document_reveal_nothing(spark):
     rows = [(i, "Zorbulon wrote from zed@example.org", "", "", 0) for i in range(30)]
     assert not sanitise(spark.createDataFrame(rows, DOC_SCHEMA)).where(F.size("terms") > 0).count()
+
+
+def test_a_revealing_term_is_masked_in_documents_without_the_entity(spark):
+    # Made-up names and address.
+    beside = [f"Zorbulon wrote from zed@example.org about {w}" for w in ["lamps", "chairs", "doors", "roofs"]]
+    other = [f"someone wrote from home about {w} {i}" for i, w in enumerate(["lamps", "chairs", "doors", "roofs"] * 50)]
+    rows = [(i, t, "", "", 0) for i, t in enumerate([*beside, *other, "we met ZORBULON at home"])]
+    found = {r["doc_id"]: r for r in sanitise(spark.createDataFrame(rows, DOC_SCHEMA)).collect()}
+    assert found[len(rows) - 1]["text"] == "we met [term] at home"
+    assert found[0]["text"] == "[term] wrote from [email] about lamps"
+    assert not any(found[i]["terms"] for i in range(4, len(rows) - 1))
