@@ -84,53 +84,59 @@ def entity_spans(text: Column) -> Column:
     return F.concat(*[of_kind(kind) for kind in PATTERNS])
 
 
-def _terms(line: Column) -> Column:
-    """The distinct words of a line outside its personal data, in lower case."""
-    rest = F.regexp_replace(line, F.lit(ANY_ENTITY), F.lit(" "))
-    return F.array_distinct(F.regexp_extract_all(F.lower(rest), F.lit(TERM), F.lit(0)))
+def _words(text: Column) -> Column:
+    """The distinct words of a text outside its personal data, as written."""
+    rest = F.regexp_replace(text, F.lit(ANY_ENTITY), F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(rest, F.lit(TERM), F.lit(0)))
 
 
-def revealing_terms(docs: DataFrame, holders: DataFrame) -> DataFrame:
-    """(value, term) for terms whose disclosure of an entity reaches the threshold.
+def revealing_words(docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """(doc_id, word) for the words, as written, of terms whose disclosure of an entity reaches the threshold.
 
-    ``docs`` has the text of all documents, ``holders`` text and entities of those
-    with personal data.  Contexts are the distinct lines of the corpus, so copies of a
-    document are no further evidence.  A term needs MIN_CONTEXTS contexts with the
-    entity to be judged.
+    ``docs`` has all documents, ``holders`` those with personal data and their entities.
+    A term is a word in lower case.  Contexts are the distinct texts of the corpus, so
+    copies of a document are no further evidence.  A term needs MIN_CONTEXTS contexts
+    with the entity to be judged, and counts in every document once it reveals one.
 
     A term reveals an entity only up to a number of contexts.  Most words exceed it
     within a small share of the contexts already, so only the others are counted in all.
     """
     spark = docs.sparkSession
-    near = (
-        holders
-        .select(F.explode(F.array_distinct(F.transform("entities", lambda s: s["value"]))).alias("value"), "text")
-        .select("value", F.explode(F.filter(F.split("text", "\n", -1), lambda x: F.contains(x, F.col("value")))).alias("line"))
-        .select("value", F.xxhash64("line").alias("context"), "line").dropDuplicates(["value", "context"])
-    )
+    context = F.xxhash64("text").alias("context")
+    values = F.array_distinct(F.transform("entities", lambda s: s["value"]))
+    near = holders.select(context, "text", values.alias("values")).dropDuplicates(["context"])
     near = stored(spark, near, "entity-contexts")
-    entities = near.groupBy("value").agg(F.count("*").alias("of_value")).where(F.col("of_value") >= MIN_CONTEXTS)
-    together = stored(spark, (
-        near.join(entities, "value").select("value", "of_value", F.explode(_terms(F.col("line"))).alias("term"))
+    found = near.select("context", F.explode("values").alias("value"))
+    entities = stored(spark, (
+        found.groupBy("value").agg(F.count("*").alias("of_value")).where(F.col("of_value") >= MIN_CONTEXTS)
+    ), "entities")
+    # Texts are joined once each, however many entities they hold.
+    held = found.join(entities, "value").groupBy("context").agg(F.collect_list(F.struct("value", "of_value")).alias("held"))
+    together = (
+        near.join(held, "context")
+        .select("held", F.explode(F.array_distinct(F.transform(_words(F.col("text")), F.lower))).alias("term"))
+        .select("term", F.explode("held").alias("entity")).select("term", "entity.*")
         .groupBy("value", "of_value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_CONTEXTS)
-    ), "entity-terms")
-    contexts = docs.select(F.explode(F.split("text", "\n", -1)).alias("line")).select("line", F.xxhash64("line").alias("context"))
-    total = stored(spark, contexts.agg(F.approx_count_distinct("context").alias("total")), "context-count")
-    judged = together.join(F.broadcast(total)).where(F.col("total") > F.col("of_value")).withColumn(
-        "most", F.col("both") * F.pow(F.col("total") / F.col("of_value"), F.lit(1 - DISCLOSURE)) * (1 + 1e-9)
     )
-    limits = stored(spark, judged.groupBy("term").agg(F.max("most").alias("most")), "term-limits")
+    total = stored(spark, docs.agg(F.count_distinct(F.xxhash64("text")).alias("total")), "context-count")
+    most = F.col("both") * F.pow(F.col("total") / F.col("of_value"), F.lit(1 - DISCLOSURE)) * (1 + 1e-9)
+    limits = stored(spark, (
+        together.join(F.broadcast(total)).where(F.col("total") > F.col("of_value"))
+        .groupBy("term").agg(F.max(most).alias("most"))
+    ), "term-limits")
+
+    def occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
+        words = texts.select("doc_id", context, F.explode(_words(F.col("text"))).alias("word"))
+        return words.withColumn("term", F.lower("word")).join(terms.select("term"), "term", "left_semi")
 
-    def counted(lines: DataFrame, terms: DataFrame) -> DataFrame:
-        return (
-            lines.select("context", F.explode(_terms(F.col("line"))).alias("term"))
-            .join(terms.select("term"), "term", "left_semi")
-            .distinct().groupBy("term").agg(F.count("*").alias("of_term"))
-        )
+    def exceeding(found: DataFrame) -> DataFrame:
+        counts = found.select("term", "context").distinct().groupBy("term").agg(F.count("*").alias("of_term"))
+        return counts.join(limits, "term").where("of_term > most").select("term")
 
-    frequent = counted(contexts.where(F.col("context") % CONTEXT_SHARE == 0), limits).join(limits, "term").where("of_term > most")
-    rare = stored(spark, limits.join(frequent.select("term"), "term", "left_anti"), "rare-terms")
-    return judged.join(counted(contexts, rare), "term").where("of_term <= most").select("value", "term")
+    frequent = exceeding(occurrences(docs.where(F.xxhash64("text") % CONTEXT_SHARE == 0), limits))
+    rare = stored(spark, limits.join(frequent, "term", "left_anti"), "rare-terms")
+    places = stored(spark, occurrences(docs, rare), "term-places")
+    return places.join(exceeding(places), "term", "left_anti").select("doc_id", "word")
 
 
 def masked(text: Column, found: Column) -> Column:
@@ -157,10 +163,8 @@ def sanitise(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     entities, none = entity_spans(F.col("text")), F.array().cast(SPAN)
     holders = stored(spark, docs.where(F.size(entities) > 0).withColumn("entities", entities), "personal-data")
-    revealing = stored(spark, revealing_terms(docs, holders).select("term").distinct(), "revealing-terms")
-    words = docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).join(revealing, "term", "left_semi")
-    patterns = stored(spark, words.groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})")).alias("_pattern")
+    patterns = stored(spark, revealing_words(docs, holders).groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.sort_array(F.collect_set("word")), "|"), F.lit(r")(?!\p{L})")).alias("_pattern")
     ), "term-patterns")
     apart = lambda s: ~F.exists("entities", lambda e: (e["start"] < s["stop"]) & (s["start"] < e["stop"]))
     terms = F.when(F.col("_pattern").isNotNull(), F.filter(spans(F.col("text"), "term", F.col("_pattern")), apart))

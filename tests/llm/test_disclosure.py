@@ -70,3 +70,13 @@ def test_a_revealing_term_is_masked_in_documents_without_the_entity(spark):
     assert found[len(rows) - 1]["text"] == "we met [term] at home"
     assert found[0]["text"] == "[term] wrote from [email] about lamps"
     assert not any(found[i]["terms"] for i in range(4, len(rows) - 1))
+
+
+def test_contexts_are_documents_and_not_lines(spark):
+    # A made-up signature, the name on the line above the address.
+    signed = [f"about {w}\nZorbulon\nzed@example.org" for w in ["lamps", "chairs", "doors", "roofs"]]
+    other = [f"about {w} {i}" for i, w in enumerate(["lamps", "chairs", "doors", "roofs"] * 20)]
+    rows = [(i, t, "", "", 0) for i, t in enumerate(signed + other)]
+    found = {r["doc_id"]: r for r in sanitise(spark.createDataFrame(rows, DOC_SCHEMA)).collect()}
+    assert found[0]["text"] == "about lamps\n[term]\n[email]"
+    assert not any(found[i]["terms"] for i in range(4, len(rows)))
