@@ -37,27 +37,70 @@ MARKED = frozenset(
     " footer masthead cookie cookies consent notice popup modal newsletter subscribe signup share sharing social related"
     " recommended comment comments disqus replies widget toolbar pagination complementary contentinfo search".split()
 )
+# Elements that leave an open head open; all others start the body.
+IN_HEAD = frozenset("base link meta title script style noscript template".split())
+# Elements that end where the next one of their kind starts.
+REPEATED = frozenset("li dt dd tr td th".split())
 SMOOTHING = 1.0
+# How firmly text is skipped: not at all, for the class or id of an element around it, or for its kind.
+READ, NAMED, FIRM = 0, 1, 2
 
 
 class _Lines(HTMLParser):
-    """Collects lines as [text, tags, link characters, enclosing elements]."""
+    """Collects lines as [text, tags, link characters, enclosing elements].
 
-    def __init__(self) -> None:
+    With ``by_name``, elements whose class or id marks them as no running text are
+    skipped.  Such a word may also name a wrapper of the whole page, so a main element
+    or an article inside is read all the same.
+    """
+
+    def __init__(self, by_name: bool = True) -> None:
         super().__init__(convert_charrefs=True)
+        self.by_name = by_name
         self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
-        self.path: list[tuple[str, int]] = []  # open enclosing or skipped elements; number 0 is skipped
-        self.kinds, self.skipping, self.links = [""], 0, 0
+        # Open enclosing or skipped elements, with their number and how text before them was skipped.
+        self.path: list[tuple[str, int, int]] = []
+        self.kinds, self.skipping, self.links = [""], READ, 0
         self.words: list[str] = []
         self.tags = self.linked = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
-            self.lines.append((text, self.tags, self.linked, tuple(n for _, n in self.path)))
+            self.lines.append((text, self.tags, self.linked, tuple(n for _, n, _ in self.path)))
             self.tags = self.linked = 0
         self.words = []
 
+    def close_from(self, at: int) -> None:
+        self.skipping = self.path[at][2]
+        del self.path[at:]
+
+    def end_open(self, tag: str) -> None:
+        """Close a paragraph, item, cell or head without an end tag where the next element starts."""
+        last = self.path[-1][0] if self.path else ""
+        if (last == "p" and tag in BLOCKS - SKIPPED) or (last == tag and tag in REPEATED):
+            self.close_from(len(self.path) - 1)
+        at = next((i for i, x in enumerate(self.path[:3]) if x[0] == "head"), None)
+        if at is not None and (tag == "body" or (at == len(self.path) - 1 and tag not in IN_HEAD)):
+            self.close_from(at)
+
+    def skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        """How firmly the text of an element that starts here is skipped."""
+        named = lambda names: any(k in names and MARKED & set(re.split(r"[^a-z]+", (v or "").lower())) for k, v in attrs)
+        inside = any(t == "article" for t, _, _ in self.path)
+        if tag in ("main", "article"):
+            # Reader comments may be articles too, and so may the links to others within an article.
+            comment = any(k in ("class", "id") and "comment" in re.split(r"[^a-z]+", (v or "").lower()) for k, v in attrs)
+            return READ if self.skipping == NAMED and not inside and not comment else self.skipping
+        if tag in SKIPPED or (tag == "header" and not inside):
+            return FIRM
+        if tag in ("html", "body"):
+            return self.skipping
+        hidden = any(k == "hidden" or (k == "style" and "display:none" in (v or "").replace(" ", "").lower()) for k, v in attrs)
+        if hidden or named(("role",)):
+            return FIRM
+        return max(self.skipping, NAMED if self.by_name and named(("class", "id")) else READ)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
@@ -65,20 +108,14 @@ class _Lines(HTMLParser):
             self.words.append(" ")
         self.tags += 1
         self.links += tag == "a"
+        self.end_open(tag)
         if tag in VOID:
             return
-        marked = tag not in ("html", "body", "main", "article") and any(
-            (name in ("class", "id", "role") and MARKED & set(re.split(r"[^a-z]+", (value or "").lower())))
-            or name == "hidden" or (name == "style" and "display:none" in (value or "").replace(" ", "").lower())
-            for name, value in attrs
-        )
-        outer = tag == "header" and not any(t == "article" for t, _ in self.path)
-        if tag in SKIPPED or marked or outer:
-            self.path.append((tag, 0))
-            self.skipping += 1
-        elif tag in ENCLOSING or self.skipping:
-            self.path.append((tag, len(self.kinds)))
+        skipping = self.skipped(tag, attrs)
+        if tag in ENCLOSING or skipping:
+            self.path.append((tag, len(self.kinds), self.skipping))
             self.kinds.append(tag)
+            self.skipping = skipping
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -86,10 +123,11 @@ class _Lines(HTMLParser):
         self.links -= tag == "a" and self.links > 0
         at = next((i for i in range(len(self.path) - 1, -1, -1) if self.path[i][0] == tag), None)
         if at is not None:
-            self.skipping -= sum(n == 0 for _, n in self.path[at:])
-            del self.path[at:]
+            self.close_from(at)
 
     def handle_data(self, data: str) -> None:
+        if self.skipping and data.strip():
+            self.end_open("")
         if not self.skipping:
             self.words.append(data)
             self.linked += len(data) if self.links else 0
@@ -107,8 +145,12 @@ def content_lines(lines: list[tuple[str, int, int, tuple[int, ...]]]) -> np.ndar
 
 def main_text(html: str | None) -> str:
     """The page's main text, one line per block; empty for a null or empty page and for one of links alone."""
-    page = _Lines()
-    page.feed(html or "")
+    # Where names leave nothing to read, they marked a wrapper of the whole page.
+    return _text_of(html or "", _Lines()) or _text_of(html or "", _Lines(by_name=False))
+
+
+def _text_of(html: str, page: _Lines) -> str:
+    page.feed(html)
     page.close()
     page.end_line()
     lines = page.lines

@@ -27,6 +27,26 @@ def test_pages_without_an_article_element():
     assert main_text(page) == f"Title\n{LONG.strip()}\nShort.\n{LONG}& more"
 
 
+def test_a_head_without_an_end_tag_ends_where_the_body_starts():
+    head = "<html><head><meta charset=utf-8><title>Name</title><style>p {}</style>"
+    for body in [f"<body><p>{LONG}</body>", f"<p>{LONG}", f"<div>{LONG}</div>", LONG]:
+        assert main_text(head + body) == LONG.strip()
+
+
+def test_wrappers_named_after_a_sidebar_are_read():
+    side = f"<div class=sidebar><p>{LONG}</p></div>"
+    comments = f"<div id=comments><article class=comment><p>{LONG}</p></article></div>"
+    for name in ["content-sidebar-wrap", "layout has-sidebar"]:
+        for tag in ["article", "main"]:
+            page = f"<body><div class='{name}'><{tag}><h1>Title</h1><p>{LONG}</p>{comments}</{tag}>{side}</div>{comments}</body>"
+            assert main_text(page) == f"Title\n{LONG.strip()}"
+        assert main_text(f"<body><div class='{name}'><p>{LONG}</p></div></body>") == LONG.strip()
+        nested = f"<body><h1>Site</h1><main><div class='{name}'><article class='post tag-social'><p>{LONG}</article></div></main></body>"
+        assert main_text(nested) == LONG.strip()
+    assert main_text(f"<div><p class=notice>Notice<p>{LONG}</div>") == LONG.strip()
+    assert main_text(f"<nav><article><p>{LONG}</p></article></nav><div hidden><main>{LONG}</main></div>") == ""
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<script>var x = '</p>'</script>") == ""
     assert main_text("plain  text\nonly") == "plain text only"
