@@ -165,10 +165,10 @@ def _text_of(html: str, page: _Lines) -> str:
     around = set.intersection(*(set(lines[i][3]) for i in np.flatnonzero(content)))
     region = max(around, default=None)
     first, last = np.flatnonzero(content)[[0, -1]]
-    # Headings just before the first content line belong to it.
-    while first and lines[first - 1][2] == 0 and (region is None or region in lines[first - 1][3]):
-        first -= 1
-    return "\n".join(x[0] for x in lines[first:last + 1] if region is None or region in x[3])
+    kept = [i for i, x in enumerate(lines) if region is None or region in x[3]]
+    # Menus at the edges of the region go; all else belongs to the text, short lines too.
+    own = [i for i in kept if first <= i <= last or 2 * lines[i][2] <= len(lines[i][0])]
+    return "\n".join(lines[i][0] for i in kept if own[0] <= i <= own[-1])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

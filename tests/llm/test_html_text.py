@@ -27,6 +27,15 @@ def test_pages_without_an_article_element():
     assert main_text(page) == f"Title\n{LONG.strip()}\nShort.\n{LONG}& more"
 
 
+def test_short_lines_at_the_edges_of_the_text_stay():
+    long = "".join(f"<p>{LONG}</p>" for _ in range(4))
+    menu = "<ul><li><a href=/>Home</a></li><li><a href=/x>More</a></li></ul>"
+    start, end = "<p>By <a href=/w>A. Writer</a>, on a made-up day</p>", "<ul><li>First short item.</li><li>Second one.</li><li>Third one.</li></ul>"
+    text = "\n".join(["By A. Writer, on a made-up day", *[LONG.strip()] * 4, "First short item.", "Second one.", "Third one."])
+    assert main_text(f"<body>{menu}{start}{long}{end}{menu}</body>") == text
+    assert main_text(f"<body>{menu}<div>{start}{long}{end}</div><div>Elsewhere</div></body>") == text
+
+
 def test_a_head_without_an_end_tag_ends_where_the_body_starts():
     head = "<html><head><meta charset=utf-8><title>Name</title><style>p {}</style>"
     for body in [f"<body><p>{LONG}</body>", f"<p>{LONG}", f"<div>{LONG}</div>", LONG]:
