@@ -13,7 +13,9 @@ from nestload.llm import (
     mixing,
     phrase_index,
     quality,
+    resampling,
     sharding,
+    token_counts,
     training_order,
     vector_search,
 )
@@ -21,6 +23,7 @@ from nestload.sources.tables import read_table
 
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
+CONTEXT_TOKENS = 4096
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,3 +104,20 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token ids in training order, one row per fixed-stride shard."""
     return training_order.training_order(read_table(spark, tables_dir, "documents"))
+
+
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twentieth of all documents drawn for being like the benchmark texts, and everybody's scores."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank"
+    )
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it overruns a model's context."""
+    docs = read_table(spark, tables_dir, "documents").select(
+        F.struct("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")).alias("doc"), "text"
+    )
+    return token_counts.count_tokens(docs, key="doc", with_steps=False).select(
+        "doc.doc_id", "doc.n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    )

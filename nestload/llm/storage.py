@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, and gapless numbering of rows."""
+"""Intermediate tables in the shared folder, and numbering of rows, mixed or in order."""
 
 from __future__ import annotations
 
@@ -50,3 +50,19 @@ def numbered(df: DataFrame, groups: list[str], keys: list[str], name: str) -> Da
         .withColumn(name, F.col("_first") + F.col("_row"))
         .select(*df.columns, name)
     )
+
+
+def ranked(spark: SparkSession, df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Number all rows from 1 in ``order``.
+
+    Rows are dealt to partitions by ranges of the order and sorted there; the sizes
+    of the partitions before it give each its first number.  No task sees all rows.
+    """
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id that Spark gives rows holds the partition above the row's place in it.
+    placed = stored(spark, sorted_rows.withColumn("_place", F.monotonically_increasing_id()), "ranked")
+    part, row = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row a partition
+    firsts = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    return placed.join(F.broadcast(firsts), part == F.col("_part")).select(*df.columns, (F.col("_before") + row + 1).alias(name))
