@@ -22,7 +22,7 @@ from nestload.plans import daily, ingest, preprocess, reports, staging
 from nestload.plans import listing_model as model
 from nestload.settings import new_run_dir
 from nestload.sources import api
-from nestload.sources.documents import parse_documents, record_field_text, typed_derivation, unwrap_records
+from nestload.sources.documents import parse_documents, typed_derivation, unwrap_records
 from nestload.sources.raw_zone import land_payloads, scan_batch, scan_zone
 from nestload.sources.responses import accepted_with_batch, attempt_outcomes
 from nestload.sources.tables import read_table
@@ -498,10 +498,10 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted_with_batch(_requests(spark, tables_dir), _responses(spark, tables_dir))
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of every accepted object body: request_id, endpoint, batch_date, pos, record, record_value."""
+def _records(spark: SparkSession, tables_dir: str, **derived: bool) -> DataFrame:
+    """Every record of every accepted object body, with its canonical text or fingerprint if asked for."""
 
-    return unwrap_records(_accepted(spark, tables_dir), ["request_id", "endpoint", "batch_date"])
+    return unwrap_records(_accepted(spark, tables_dir), ["request_id", "endpoint", "batch_date"], **derived)
 
 
 def _land_accepted(spark: SparkSession, tables_dir: str, purpose: str) -> str:
@@ -550,12 +550,8 @@ def raw_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw-zone files decompressed and parsed without a schema: kind and record count per file."""
 
     files = parse_documents(scan_zone(spark, _land_accepted(spark, tables_dir, "rawscan")))
-    bare = F.from_json(F.col("body"), "array<string>")
-    n_records = (
-        F.when(F.col("kind") == "object", F.size("records"))
-        .when(F.col("kind") == "array", F.size(bare))
-    )
-    n_records = F.when(n_records >= 0, n_records)
+    bare = F.size(F.from_json(F.col("body"), "array<string>"))
+    n_records = F.when(F.col("kind") == "array", bare).when(F.col("records").isNotNull(), F.size("records"))
     return files.select("request_id", "batch_date", "feed", "kind", n_records.cast("int").alias("n_records"))
 
 
@@ -570,21 +566,14 @@ def batch_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records under the data key of every accepted object body, with positions."""
 
-    recs = _records(spark, tables_dir)
-    return recs.select("request_id", "pos", record_field_text("record_value", "property_id").alias("property_id"), "record")
+    return _records(spark, tables_dir).select("request_id", "pos", "property_id", "record")
 
 
 def incremental_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose parsed last_update is strictly after the example cutoff."""
 
-    def facts_of(x):
-        value = x.getField("value")
-        return {
-            "property_id": record_field_text(value, "property_id"),
-            "last_update_ts": fn.parse_timestamp_utc(record_field_text(value, "last_update")),
-        }
-
-    facts = unwrap_records(_accepted(spark, tables_dir), ["request_id"], derive=[facts_of])
+    dated = lambda x: {"last_update_ts": fn.parse_timestamp_utc(x.getField("date"))}
+    facts = unwrap_records(_accepted(spark, tables_dir), ["request_id"], derive=[dated])
     return facts.where(F.col("last_update_ts") > F.lit(CUTOFF_EXAMPLE).cast("timestamp_ntz")).select(
         "request_id", "pos", "property_id", "last_update_ts"
     )
@@ -627,16 +616,12 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def canonical_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical JSON text of every record."""
-    return _records(spark, tables_dir).select(
-        "request_id", "pos", fn.canonical_json_text("record", F.col("record_value")).alias("canonical")
-    )
+    return _records(spark, tables_dir, canonical=True).select("request_id", "pos", "canonical")
 
 
 def cdc_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stable 60-bit fingerprint of every record's canonical JSON."""
-    return _records(spark, tables_dir).select(
-        "request_id", "pos", fn.cdc_fingerprint(fn.canonical_json_text("record", F.col("record_value"))).alias("fingerprint")
-    )
+    return _records(spark, tables_dir, fingerprint=True).select("request_id", "pos", "fingerprint")
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -668,7 +653,7 @@ def envelope_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     keep = ["request_id", "endpoint", "batch_date"]
     # Cache the slim facts: the rewrite filters on them, and a filter on an
     # uncached computed column would be evaluated below its projection as well.
-    facts = preprocess.record_facts(_accepted(spark, tables_dir)).select(*keep, "envelope_rest", "facts").persist()
+    facts = preprocess.record_facts(_accepted(spark, tables_dir)).persist()
     root = new_run_dir(spark, "rewrite") + "/preprocessed"
     try:
         land_payloads(preprocess.rewrapped_documents(facts, keep), root)
@@ -696,8 +681,8 @@ def preprocess_raw_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     land_payloads(_accepted(spark, tables_dir).where(F.col("body").isNotNull()), raw)
     return ingest.preprocess_zone(
         spark, raw, run + "/preprocessed", run + "/quarantine",
-        _requests(spark, tables_dir), read_table(spark, tables_dir, "run_log"),
-    )
+        ingest.request_settings(_requests(spark, tables_dir), read_table(spark, tables_dir, "run_log")),
+    ).drop("endpoint")
 
 
 def backfill_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -727,5 +712,4 @@ def daily_listings_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
         parallelism=spark.sparkContext.defaultParallelism,
         rate_limit=REPLAY_RATE_LIMIT,
         backoff_base=REPLAY_BACKOFF_SECONDS,
-        use_run_history=False,
     )

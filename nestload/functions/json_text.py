@@ -1,153 +1,151 @@
-"""Canonical JSON text and the change-detection fingerprint built on it."""
+"""Canonical JSON text, the change-detection fingerprint built on it, and walking JSON text by position.
+
+Values are decoded one at a time where they stand in the text, so a document is
+taken apart without changing a character of what is kept, whatever its size.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
+import uuid
+from collections.abc import Callable, Iterator
+from decimal import Decimal
+from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Control characters whose JSON escape contains a hex letter.  The JVM writers
-# print these in upper case; canonical text uses lower case.
-_HEX_LETTER_CONTROLS = ["000B", "000E", "000F", "001A", "001B", "001C", "001D", "001E", "001F"]
-
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def canonical_json(json_text: Column | str) -> Column:
-    """Canonical text of a JSON value given as text.
-
-    Compact, object keys sorted by code point at every depth, arrays in order,
-    nulls kept, non-ASCII characters raw, numbers with a zero fraction written
-    as integers.  Parsing into a variant and printing it gives all of that in
-    the JVM (the hex letters of control-character escapes are lowered); texts
-    with characters outside the Basic Multilingual Plane take an exact Python
-    path (see ``canonical_json_text``).  Text that is not JSON gives null.
-    """
-    return canonical_json_text(json_text)
-
+_BLANK = re.compile(r"[ \t\n\r]*")
+# Numbers that the plain writer may not print in canonical form: those with an exponent,
+# a zero fraction, many leading zeros or many digits.  They stand where a value starts.
+_ODD_NUMBER = re.compile(r"(?:^|[:\[,])\s*-?(?:[0-9.]+[eE]|0\.000|[0-9]{16,}\.|[0-9]+\.(?:0+(?![0-9])|[0-9]{15}))")
+_MARK = uuid.uuid4().hex
 
-def canonical_variant_json(variant: Column) -> Column:
-    """Canonical text of a parsed variant value (see ``canonical_json``)."""
-    return lower_control_escapes(F.to_json(variant))
 
+def _reject(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
-def lower_control_escapes(text: Column) -> Column:
-    """Lower-case the hex letters of control-character escapes in compact JSON text."""
-    lowered = text
-    for code in _HEX_LETTER_CONTROLS:
-        lowered = F.regexp_replace(lowered, r"(?<!\\)((?:\\\\)*)\\u" + code, r"$1\\u" + code.lower())
-    return F.when(text.rlike(r"\\u00[01][A-F]"), lowered).otherwise(text)
 
-
-def cdc_fingerprint(canonical_text: Column | str) -> Column:
-    """First 15 hex digits of the MD5 of the canonical text, as a bigint (0 <= v < 2^60)."""
-    return F.conv(F.substring(F.md5(_col(canonical_text)), 1, 15), 16, 10).cast("bigint")
+DECODER = json.JSONDecoder(parse_constant=_reject)
 
 
-def document_kind(body: Column | str, parsed: Column | str) -> Column:
-    """'object', 'array' or 'scalar' for a parsed document, 'invalid' when it does not parse."""
-    first = F.regexp_extract(_col(body), r"^\s*(\S)", 1)
-    return (
-        F.when(_col(parsed).isNull(), F.lit("invalid"))
-        .when(first == "{", F.lit("object"))
-        .when(first == "[", F.lit("array"))
-        .otherwise(F.lit("scalar"))
-    )
+def _plain_number(text: str) -> int | float | str:
+    """A fractional or exponent number, as an integer where it is one, else marked decimal text."""
+    value = float(text)
+    if value in (float("inf"), float("-inf")):
+        return _MARK + text  # no double is near it, so it stays as written
+    return int(value) if value.is_integer() else f"{_MARK}{Decimal(repr(value)):f}"
 
 
-# Texts the JVM cannot print canonically take an exact Python path instead;
-# every other row passes null to it.  They are texts with characters outside
-# the Basic Multilingual Plane, raw or written as an escaped surrogate pair
-# (object keys holding them are ordered by UTF-16 code unit inside the JVM,
-# which differs from code point order against characters U+E000..U+FFFF), and
-# texts with a number in exponent form or an integer of more than 38 digits
-# (the JVM prints these as doubles, e.g. 1.0E-5).  Numbers are matched where a
-# JSON value starts, after ':', '[' or ',', so digits inside strings rarely match.
-SUPPLEMENTARY_PATTERN = (
-    "[\\x{10000}-\\x{10FFFF}]|\\\\u[dD][89abAB]"
-    "|[:\\[,]\\s*-?\\d+(?:\\.\\d+)?[eE][+-]?\\d+"
-    "|[:\\[,]\\s*-?\\d{39,}"
-)
+_EXACT_DECODER = json.JSONDecoder(parse_constant=_reject, parse_float=_plain_number)
 
 
-def needs_python_canonical(text: Column | str) -> Column:
-    """True when the JVM cannot print the text canonically (see the pattern above)."""
-    return _col(text).rlike(SUPPLEMENTARY_PATTERN)
+def canonical_text(value: Any, text: str) -> str:
+    """Canonical text of a decoded value that was written as ``text``.
 
-
-def _zero_fraction_as_int(v):
-    if isinstance(v, float) and v.is_integer():
-        return int(v)
-    if isinstance(v, dict):
-        return {k: _zero_fraction_as_int(x) for k, x in v.items()}
-    if isinstance(v, list):
-        return [_zero_fraction_as_int(x) for x in v]
-    return v
+    Compact, object keys sorted by code point at every depth, non-ASCII characters
+    raw, integers in plain digits, other numbers as the shortest decimal that reads
+    back to the same double, without exponent, zero fractions as integers.
+    """
+    odd = _ODD_NUMBER.search(text) is not None
+    if odd:
+        value = _EXACT_DECODER.decode(text)
+    found = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    if odd and _MARK in found:
+        found = re.sub(f'"{_MARK}([^"]*)"', r"\1", found)
+    return valid_text(found)
 
 
-def canonical_text_py(value) -> str:
-    """Canonical JSON of a parsed value: keys sorted by code point, compact, raw UTF-8."""
-    return json.dumps(_zero_fraction_as_int(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+def valid_text(text: str) -> str:
+    """The text with half surrogate pairs, which escapes can spell but UTF-8 cannot, as question marks."""
+    return text if text.isascii() else text.encode("utf-8", "replace").decode("utf-8")
 
 
-def fingerprint_py(canonical: str) -> int:
+def fingerprint(canonical: str) -> int:
     """First 15 hex digits of the MD5 of the canonical text, as an integer."""
     return int(hashlib.md5(canonical.encode("utf-8")).hexdigest()[:15], 16)
 
 
-def _canonical_udf():
-    def canon(texts: pd.Series) -> pd.Series:
-        def one(t):
-            if t is None:
-                return None
-            try:
-                return canonical_text_py(json.loads(t))
-            except ValueError:
-                return None
+def skip_blank(text: str, at: int) -> int:
+    return _BLANK.match(text, at).end()
 
-        return texts.map(one)
 
-    return F.pandas_udf(canon, "string")
+def value_end(key: str, text: str, at: int) -> int:
+    """Where the value that starts at ``at`` ends."""
+    return DECODER.raw_decode(text, at)[1]
 
 
-def canonical_json_text(text: Column | str, value: Column | None = None) -> Column:
-    """Canonical text of JSON text, exact for every key order.
+def elements(text: str, at: int) -> Iterator[tuple[int, int, Any]]:
+    """Start, end and value of every element of the array that opens at ``at``.
 
-    The JVM path (``value`` if given, else the parsed text) serves every text
-    without characters outside the Basic Multilingual Plane; the rare others
-    go through an Arrow-batched Python helper, which receives null for all
-    other rows.
+    The last item is the array's own end, with equal start and end.
+    """
+    at = skip_blank(text, at + 1)
+    more = text[at:at + 1] != "]"
+    while more:
+        value, end = DECODER.raw_decode(text, at)
+        yield at, end, value
+        at = skip_blank(text, end)
+        more = text[at:at + 1] == ","
+        if more:
+            at = skip_blank(text, at + 1)
+    if text[at:at + 1] != "]":
+        raise ValueError(f"array not closed at {at}")
+    yield at + 1, at + 1, None
+
+
+def members(text: str, at: int, end_of: Callable[[str, str, int], int] = value_end) -> Iterator[tuple[str, int, int]]:
+    """Key, start and end of every member of the object that opens at ``at``.
+
+    ``end_of`` tells where a value ends, so a caller can take a value apart on the way.
+    The last item is the object's own end, with equal start and end.
     """
-    text_col = _col(text)
-    rare = needs_python_canonical(text_col)
-    jvm = canonical_variant_json(value if value is not None else F.try_parse_json(text_col))
-    return F.when(rare, _canonical_udf()(F.when(rare, text_col))).otherwise(jvm)
+    at = skip_blank(text, at + 1)
+    more = text[at:at + 1] != "}"
+    while more:
+        start = at
+        key, at = DECODER.raw_decode(text, at)
+        at = skip_blank(text, at)
+        if not isinstance(key, str) or text[at:at + 1] != ":":
+            raise ValueError(f"no member at {start}")
+        at = end_of(key, text, skip_blank(text, at + 1))
+        yield key, start, at
+        at = skip_blank(text, at)
+        more = text[at:at + 1] == ","
+        if more:
+            at = skip_blank(text, at + 1)
+    if text[at:at + 1] != "}":
+        raise ValueError(f"object not closed at {at}")
+    yield "", at + 1, at + 1
+
+
+def with_member(text: str, key: str, value: str) -> str:
+    """Object text with a member put first; an earlier member of that name goes, all else stays as written."""
+    *parts, _ = members(text, 0)
+    kept = [text[start:end] for name, start, end in parts if name != key]
+    return "{" + ",".join([f"{json.dumps(key)}:{value}", *kept]) + "}"
+
+
+def canonical_or_none(text: str | None) -> str | None:
+    """Canonical text of JSON text; none if it is not JSON."""
+    try:
+        return None if text is None else canonical_text(DECODER.decode(text), text)
+    except (ValueError, RecursionError):
+        return None
 
 
-def document_fingerprints(data_key: str | None):
-    """Pandas UDF: fingerprints of the records of each JSON document, in array order.
+def canonical_json(json_text: Column | str) -> Column:
+    """Canonical text of a JSON value given as text (see ``canonical_text``); null if it is not JSON."""
 
-    Used only for documents holding characters outside the Basic Multilingual
-    Plane (others pass null).  Returns null for a document without a record array.
-    """
-    def fps(bodies: pd.Series) -> pd.Series:
-        def one(body):
-            if body is None:
-                return None
-            try:
-                doc = json.loads(body)
-            except ValueError:
-                return None
-            records = doc if data_key is None else (doc.get(data_key) if isinstance(doc, dict) else None)
-            if not isinstance(records, list):
-                return None
-            return [fingerprint_py(canonical_text_py(r)) for r in records]
-
-        return bodies.map(one)
-
-    return F.pandas_udf(fps, "array<bigint>")
+    def canon(texts: pa.Array) -> pa.Array:
+        return pa.array([canonical_or_none(t) for t in texts.to_pylist()], pa.string())
+
+    return F.arrow_udf(canon, "string")(json_text)
+
+
+def cdc_fingerprint(canonical: Column | str) -> Column:
+    """First 15 hex digits of the MD5 of the canonical text, as a bigint (0 <= v < 2^60)."""
+    return F.conv(F.substring(F.md5(canonical), 1, 15), 16, 10).cast("bigint")

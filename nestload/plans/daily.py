@@ -31,9 +31,10 @@ def run_daily(
     """One scheduled day for the given feeds (default: every enabled feed).
 
     1. fetch the day's planned requests and land 200 bodies in ``<root>/raw``;
-    2. preprocess them into ``<root>/preprocessed`` with each feed's cutoff from
-       the run history (no cutoff when ``use_run_history`` is false: a full
-       reload), quarantining records without a usable date;
+    2. preprocess them into ``<root>/preprocessed`` with each feed's own keys and its
+       cutoff from the run history (no cutoff when ``use_run_history`` is false: a full
+       reload), quarantining malformed payloads and records without a usable date in
+       ``<root>/quarantine``;
     3. read the preprocessed records against the listing schema, quarantining
        wrongly typed ones to ``<root>/typed``;
     4. upsert the eight staging tables under ``<root>/staging``.
@@ -46,12 +47,10 @@ def run_daily(
         enabled.select("endpoint"), "endpoint", "left_semi"
     )
     ingest.fetch_and_land(spark, todays, transport, root, parallelism, rate_limit, backoff_base).count()
-    ingest.preprocess_zone(
-        spark, f"{root}/raw", f"{root}/preprocessed", f"{root}/date_quarantine",
-        requests.select("request_id", "endpoint"), run_log if use_run_history else None, feed_config,
-    )
-    pre = scan_zone(spark, f"{root}/preprocessed").join(requests.select("request_id", "endpoint"), "request_id")
-    split = ingest.split_good_and_quarantine(pre, model.listing_schema())
+    settings = ingest.request_settings(todays, run_log if use_run_history else None, enabled)
+    ingest.preprocess_zone(spark, f"{root}/raw", f"{root}/preprocessed", f"{root}/quarantine", settings)
+    pre = scan_zone(spark, f"{root}/preprocessed").join(settings, "request_id")
+    split = ingest.split_good_and_quarantine(pre, model.listing_schema(), F.col("data_key"), F.col("date_field_key"))
     ingest.write_split(spark, split, f"{root}/typed")
     good = spark.read.parquet(f"{root}/typed/good").select(
         F.col("endpoint").alias("feed"), "batch_date", F.current_timestamp().cast("timestamp_ntz").alias("arrived_at"),

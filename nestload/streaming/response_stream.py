@@ -86,7 +86,7 @@ def process_response_batch(
     # One row without a position or reason stands for each answered request, so that a
     # newly accepted response without records or faults also replaces the earlier rows.
     answered = changed.select(*keep)
-    facts = preprocess.record_facts(changed).select(*keep, "envelope_rest", "facts").persist()
+    facts = preprocess.record_facts(changed).persist()
     try:
         records = preprocess.kept_records(facts, keep).select(*StructType.fromDDL(RECORDS_DDL).fieldNames())
         records = records.unionByName(answered, allowMissingColumns=True)

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from nestload.plans import ingest
+from nestload.plans import ingest, preprocess
 from nestload.plans import listing_model as model
 from nestload.sources.documents import parse_documents, read_typed, unwrap_records
 from nestload.sources.responses import accepted_responses, attempt_outcomes
@@ -44,6 +44,26 @@ def test_kind_of_documents(spark):
     assert kinds == ["object", "array", "invalid"]
 
 
+def test_records_of_a_payload_over_128_mib_are_all_read(spark):
+    record = F.concat(F.lit('{"last_update":"2022-04-02","note":"'), F.repeat(F.lit("long text "), 1 << 17), F.lit('"}'))
+    body = F.concat(F.lit('{"properties":['), F.array_join(F.array_repeat(record, 104), ","), F.lit("]}"))
+    docs = spark.range(1).select(F.col("id").alias("request_id"), body.alias("body"))
+    assert docs.select(F.octet_length("body")).first()[0] > 130 << 20
+    recs = unwrap_records(docs, ["request_id"]).agg(F.count("*"), F.min("date"), F.min(F.length("record"))).first()
+    assert tuple(recs) == (104, "2022-04-02", 10 * (1 << 17) + 38)
+
+
+def test_text_around_and_in_records_stays_as_written(spark):
+    body = '{ "meta": 1.0, "properties": [ {"price": 100.0,  "last_update": "2022-04-02"}, {"fingerprint": 7, "last_update": "2022-04-03", "x": 1e2} ], "z": 2.50 }'
+    facts = preprocess.record_facts(_payloads(spark, [body]))
+    found = preprocess.rewrapped_documents(facts, ["request_id"]).first().body
+    marks = [r.fingerprint for r in preprocess.kept_records(facts, ["request_id"]).orderBy("pos").collect()]
+    assert found == (
+        '{ "meta": 1.0, "properties": [{"fingerprint":%d,"price": 100.0,  "last_update": "2022-04-02"},'
+        '{"fingerprint":%d,"last_update": "2022-04-03","x": 1e2}], "z": 2.50 }' % tuple(marks)
+    )
+
+
 def test_typed_read_flags_wrong_types_only(spark):
     recs = unwrap_records(_payloads(spark, [json.dumps(GOOD)]), ["request_id"])
     typed = read_typed(recs, model.listing_schema()).orderBy("pos").collect()

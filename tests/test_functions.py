@@ -105,12 +105,6 @@ def test_fingerprint_is_md5_prefix_and_ignores_key_order(spark):
     assert all(0 <= f < 2**60 for f in fps)
 
 
-def test_document_kind(spark):
-    df = spark.createDataFrame([('{"a":1}',), (" [1]",), ('{"a": [1',), ("5",), ("",)], "b string")
-    got = [r.k for r in df.select(fn.document_kind(F.col("b"), F.try_parse_json("b")).alias("k")).collect()]
-    assert got == ["object", "array", "invalid", "scalar", "invalid"]
-
-
 def test_canonical_key_order_is_by_code_point_beyond_the_bmp(spark):
     # A private-use character (U+E000) sorts before a supplementary-plane one (U+10000).
     records = ['{"\\ud800\\udc00": 1, "\\ue000": 2}', '{"b": {"\\ud800\\udc00": 1, "\\ue000": [1.0]}, "a": null}']
@@ -120,11 +114,16 @@ def test_canonical_key_order_is_by_code_point_beyond_the_bmp(spark):
     assert got[0] == '{"":2,"\U00010000":1}'
 
 
-def test_canonical_numbers_in_exponent_form_and_long_integers(spark):
+def test_canonical_numbers_do_not_depend_on_how_they_are_written(spark):
     records = [
         '{"p": 1e-05, "q": [2.5E+20, 1e2], "r": 123456789012345678901234567890123456789012}',
-        '{"id": "a1e5", "s": "x:1e5", "n": 0.0006}',
+        '{"p": 0.00001, "q": [250000000000000000000, 100.0], "r": 123456789012345678901234567890123456789012}',
+        '{"a": 0.1234567890123456789, "b": -0.0, "c": [100.50, 1E400]}',
+        '{"id": "a1e5", "s": "x:1e5, 2.0", "n": 0.0006}',
     ]
     df = spark.createDataFrame([(r,) for r in records], "r string")
     got = [row.c for row in df.select(fn.canonical_json("r").alias("c")).collect()]
-    assert got == [_python_canonical(json.loads(r)) for r in records]
+    assert got[0] == got[1]
+    assert got[0] == '{"p":0.00001,"q":[250000000000000000000,100],"r":123456789012345678901234567890123456789012}'
+    assert got[2] == '{"a":0.12345678901234568,"b":0,"c":[100.5,1E400]}'
+    assert got[3] == '{"id":"a1e5","n":0.0006,"s":"x:1e5, 2.0"}'

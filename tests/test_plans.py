@@ -1,4 +1,4 @@
-"""Physical plan checks: pruning, pushdown, map-side reduction and no Python in the hot path."""
+"""Physical plan checks: pruning, pushdown, map-side reduction and how often Python runs."""
 
 from __future__ import annotations
 
@@ -38,11 +38,9 @@ def test_staging_rows_run_without_python(spark):
         assert "EvalPython" not in plan and "PythonUDF" not in plan, table
 
 
-def test_python_sees_only_texts_beyond_the_bmp(spark):
+def test_documents_are_taken_apart_once(spark):
     plan = _plan(entrypoints.cdc_fingerprint(spark, tables_dir("sf0.01")))
-    python_nodes = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
-    assert len(python_nodes) == 1
-    assert "CASE WHEN RLIKE" in python_nodes[0]
+    assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
 
 
 def test_preprocessing_needs_no_shuffle(spark):
@@ -59,5 +57,5 @@ def test_preprocessing_needs_no_shuffle(spark):
     facts = preprocess.record_facts(docs.withColumn("cutoff", F.lit(None).cast("timestamp_ntz")), F.col("cutoff"))
     keep = ["request_id", "endpoint", "batch_date"]
     for df in (preprocess.rewrapped_documents(facts, keep), preprocess.kept_records(facts, keep),
-               preprocess.quarantined_dates(facts, keep)):
+               preprocess.quarantined(facts, keep)):
         assert "Exchange" not in _plan(df)
