@@ -681,7 +681,7 @@ def preprocess_raw_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     land_payloads(_accepted(spark, tables_dir).where(F.col("body").isNotNull()), raw)
     return ingest.preprocess_zone(
         spark, raw, run + "/preprocessed", run + "/quarantine",
-        ingest.request_settings(_requests(spark, tables_dir), read_table(spark, tables_dir, "run_log")),
+        ingest.batch_settings(_requests(spark, tables_dir), read_table(spark, tables_dir, "run_log")),
     ).drop("endpoint")
 
 

@@ -47,9 +47,9 @@ def run_daily(
         enabled.select("endpoint"), "endpoint", "left_semi"
     )
     ingest.fetch_and_land(spark, todays, transport, root, parallelism, rate_limit, backoff_base).count()
-    settings = ingest.request_settings(todays, run_log if use_run_history else None, enabled)
+    settings = ingest.batch_settings(todays, run_log if use_run_history else None, enabled)
     ingest.preprocess_zone(spark, f"{root}/raw", f"{root}/preprocessed", f"{root}/quarantine", settings)
-    pre = scan_zone(spark, f"{root}/preprocessed").join(settings, "request_id")
+    pre = ingest.with_settings(scan_zone(spark, f"{root}/preprocessed"), settings)
     split = ingest.split_good_and_quarantine(pre, model.listing_schema(), F.col("data_key"), F.col("date_field_key"))
     ingest.write_split(spark, split, f"{root}/typed")
     good = spark.read.parquet(f"{root}/typed/good").select(
