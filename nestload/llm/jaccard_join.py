@@ -37,9 +37,9 @@ RADIUS = 0.25
 PIVOTS = 64
 DRAWS = 1 << 31
 PAIRWISE_OUTSIDE = 512
-CHUNK_SHINGLES = 1 << 21
+CHUNK_SHINGLES = 1 << 20
 COMMON_SHINGLES = 1 << 19
-MEMO_WORDS = 1 << 19
+MEMO_WORDS = 1 << 17
 BLOCK_BYTES = 1 << 20
 PROFILE = 128  # classes of shingles that a set's profile counts
 MARKS = 1 << 24
@@ -67,17 +67,18 @@ def _shingles(words: np.ndarray, span: int) -> np.ndarray:
     return total ^ (total >> np.uint64(31))
 
 
-def shingle_sets(texts: list[bytes | None], memo: _WordHashes) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, memo: _WordHashes) -> Iterator[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct shingles.
 
     A text of fewer words than a shingle is one shingle; one without words has none.
-    Texts are hashed together in blocks, a longer text alone.
+    Texts are hashed together in blocks, a longer text alone; only a block's texts are
+    taken out of the Arrow column at a time.
     """
     at = 0
     while at < len(texts):
         block, size = [], 0
         while at < len(texts) and (not block or size < BLOCK_BYTES):
-            text = texts[at] or b""
+            text = texts[at].as_py() or b""
             block.append(text.lower().split())
             size += len(text)
             at += 1
@@ -104,7 +105,7 @@ def _set_id(shingles: np.ndarray) -> int:
 def _summaries(docs: DataFrame) -> DataFrame:
     """A row (doc_id, set_id, n, profile) for each document, and rows (shingle, n) for shingles that several texts share.
 
-    Shared shingles are counted within chunks of about two million, so a task's
+    Shared shingles are counted within chunks of about a million, so a task's
     memory is bounded and what is common in the corpus shows in many chunks.
     """
 
@@ -123,7 +124,7 @@ def _summaries(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             sets, counts, profiles = [], [], []
-            for shingles in shingle_sets(batch.column(1).to_pylist(), memo):
+            for shingles in shingle_sets(batch.column(1), memo):
                 sets.append(_set_id(shingles))
                 counts.append(len(shingles))
                 profiles.append(np.minimum(np.bincount((shingles % PROFILE).astype(np.int64), minlength=PROFILE), 127).astype(np.int8))
@@ -157,7 +158,7 @@ def _regions(docs: DataFrame, common: np.ndarray) -> DataFrame:
         memo, frequent, seen = _WordHashes(), shared.value, set()
         for batch in batches:
             keys, sets, sizes, rests = [], [], [], []
-            for shingles in shingle_sets(batch.column(0).to_pylist(), memo):
+            for shingles in shingle_sets(batch.column(0), memo):
                 set_id = _set_id(shingles)
                 if not len(shingles) or set_id in seen:
                     continue
@@ -205,8 +206,8 @@ def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             mark = batch.column(0).to_numpy()
             marked = np.flatnonzero(shared.value[mark // 32] >> (mark % 32).astype(np.uint32) & 1)
-            for i in range(0, len(marked), 1000):
-                made = list(shingle_sets(batch.column(1).take(pa.array(marked[i:i + 1000])).to_pylist(), memo))
+            for i in range(0, len(marked), 250):
+                made = list(shingle_sets(batch.column(1).take(pa.array(marked[i:i + 250])), memo))
                 yield pa.RecordBatch.from_pydict({
                     "set_id": pa.array([_set_id(x) for x in made], pa.int64()),
                     "shingles": pa.array([x.view(np.int64) for x in made], pa.list_(pa.int64())),
