@@ -28,6 +28,7 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 TERM = r"[\p{L}]{3,}"
 DISCLOSURE = 0.9
 MIN_CONTEXTS = 3
+BLOCK_MATCHES = 256
 CONTEXT_SHARE = 32  # one in so many contexts is counted first
 SPAN = "array<struct<kind:string,start:int,stop:int,value:string>>"
 
@@ -59,21 +60,45 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def spans(text: Column, kind: str, pattern: Column) -> Column:
-    """Every match as (kind, start, stop, value), in code points, stop exclusive."""
-    values = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
-
-    def step(state: Column, i: Column) -> Column:
-        value = F.get(values, i)
-        first = state["at"] + F.char_length(F.get(between, i))
-        stop = first + F.char_length(value)
-        span = F.struct(F.lit(kind).alias("kind"), first.alias("start"), stop.alias("stop"), value.alias("value"))
+    """Every match as (kind, start, stop, value), in code points, stop exclusive.
+
+    The pattern runs twice over the text, for the matches and for what lies between.
+    Places are summed up within blocks of matches first and then over the blocks, as
+    every step copies the array that it adds to.
+    """
+    no_spans = F.array().cast(SPAN)
+    found = F.struct(
+        F.regexp_extract_all(text, pattern, F.lit(0)).alias("values"), F.split(text, pattern, -1).alias("between")
+    )
+
+    def one(state: Column, item: Column) -> Column:
+        first = state["at"] + F.char_length(item["between"])
+        stop = first + F.char_length(item["values"])
+        span = F.struct(F.lit(kind).alias("kind"), first.alias("start"), stop.alias("stop"), item["values"].alias("value"))
         return F.struct(stop.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
-    return F.when(F.size(values) > 0, F.aggregate(
-        F.sequence(F.lit(0), F.size(values) - 1), start, step, lambda s: s["found"]
-    )).otherwise(F.array().cast(SPAN))
+    def moved(by: Column, block: Column) -> Column:
+        return F.transform(block, lambda s: F.struct(
+            s["kind"].alias("kind"), (s["start"] + by).alias("start"), (s["stop"] + by).alias("stop"), s["value"].alias("value")
+        ))
+
+    def joined(state: Column, block: Column) -> Column:
+        return F.struct(
+            (state["at"] + block["at"]).alias("at"),
+            F.concat(state["found"], moved(state["at"], block["found"])).alias("found"),
+        )
+
+    def placed(matches: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), no_spans.alias("found"))
+        items = F.slice(F.arrays_zip(matches["values"], matches["between"]), 1, F.size(matches["values"]))
+        # Through an array of one element, whose lambda variable is computed once.
+        blocks = F.flatten(F.transform(F.array(items), lambda all_items: F.transform(
+            F.sequence(F.lit(1), F.size(all_items), F.lit(BLOCK_MATCHES)),
+            lambda i: F.aggregate(F.slice(all_items, i, BLOCK_MATCHES), start, one),
+        )))
+        return F.when(F.size(matches["values"]) > 0, F.aggregate(blocks, start, joined, lambda s: s["found"]))
+
+    return F.coalesce(F.transform(F.array(found), placed)[0], no_spans)
 
 
 def entity_spans(text: Column) -> Column:

@@ -11,6 +11,7 @@ gives all its lines, so a short paragraph between long ones stays.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -37,6 +38,9 @@ MARKED = frozenset(
     " footer masthead cookie cookies consent notice popup modal newsletter subscribe signup share sharing social related"
     " recommended comment comments disqus replies widget toolbar pagination complementary contentinfo search".split()
 )
+# Those that may also name what a paragraph or heading of an article is about or made with.
+AMBIGUOUS = frozenset("banner menu notice related search widget".split())
+RUNNING = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 # Elements that leave an open head open; all others start the body.
 IN_HEAD = frozenset("base link meta title script style noscript template".split())
 # Elements that end where the next one of their kind starts.
@@ -47,7 +51,10 @@ READ, NAMED, FIRM = 0, 1, 2
 
 
 class _Lines(HTMLParser):
-    """Collects lines as [text, tags, link characters, enclosing elements].
+    """Collects lines as (text, tags, link characters, number of the element around it).
+
+    Elements are numbered from 1 as they open, and ``parents`` holds the number of
+    the one around each.
 
     With ``by_name``, elements whose class or id marks them as no running text are
     skipped.  Such a word may also name a wrapper of the whole page, so a main element
@@ -57,24 +64,30 @@ class _Lines(HTMLParser):
     def __init__(self, by_name: bool = True) -> None:
         super().__init__(convert_charrefs=True)
         self.by_name = by_name
-        self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, int, int]] = []
         # Open enclosing or skipped elements, with their number and how text before them was skipped.
         self.path: list[tuple[str, int, int]] = []
-        self.kinds, self.skipping, self.links = [""], READ, 0
+        self.kinds, self.parents, self.skipping, self.links = [""], [0], READ, 0
+        self.open: Counter[str] = Counter()
         self.words: list[str] = []
         self.tags = self.linked = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
-            self.lines.append((text, self.tags, self.linked, tuple(n for _, n, _ in self.path)))
+            self.lines.append((text, self.tags, self.linked, self.path[-1][1] if self.path else 0))
             self.tags = self.linked = 0
         self.words = []
 
     def close_from(self, at: int) -> None:
         self.skipping = self.path[at][2]
+        self.open.subtract(x[0] for x in self.path[at:])
         del self.path[at:]
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Marked sections have no meaning in HTML and count as comments."""
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
+
     def end_open(self, tag: str) -> None:
         """Close a paragraph, item, cell or head without an end tag where the next element starts."""
         last = self.path[-1][0] if self.path else ""
@@ -86,8 +99,9 @@ class _Lines(HTMLParser):
 
     def skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         """How firmly the text of an element that starts here is skipped."""
-        named = lambda names: any(k in names and MARKED & set(re.split(r"[^a-z]+", (v or "").lower())) for k, v in attrs)
-        inside = any(t == "article" for t, _, _ in self.path)
+        inside = self.open["article"] > 0
+        marked = MARKED - AMBIGUOUS if inside and tag in RUNNING else MARKED
+        named = lambda names: any(k in names and marked & set(re.split(r"[^a-z]+", (v or "").lower())) for k, v in attrs)
         if tag in ("main", "article"):
             # Reader comments may be articles too, and so may the links to others within an article.
             comment = any(k in ("class", "id") and "comment" in re.split(r"[^a-z]+", (v or "").lower()) for k, v in attrs)
@@ -113,7 +127,9 @@ class _Lines(HTMLParser):
             return
         skipping = self.skipped(tag, attrs)
         if tag in ENCLOSING or skipping:
+            self.parents.append(self.path[-1][1] if self.path else 0)
             self.path.append((tag, len(self.kinds), self.skipping))
+            self.open[tag] += 1
             self.kinds.append(tag)
             self.skipping = skipping
 
@@ -121,9 +137,8 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self.end_line()
         self.links -= tag == "a" and self.links > 0
-        at = next((i for i in range(len(self.path) - 1, -1, -1) if self.path[i][0] == tag), None)
-        if at is not None:
-            self.close_from(at)
+        if self.open[tag]:
+            self.close_from(next(i for i in range(len(self.path) - 1, -1, -1) if self.path[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if self.skipping and data.strip():
@@ -133,7 +148,7 @@ class _Lines(HTMLParser):
             self.linked += len(data) if self.links else 0
 
 
-def content_lines(lines: list[tuple[str, int, int, tuple[int, ...]]]) -> np.ndarray:
+def content_lines(lines: list[tuple[str, int, int, int]]) -> np.ndarray:
     """Which lines lie above the threshold of smoothed text-to-tag ratios."""
     ratio = np.array([max(len(text) - linked, 0) / max(tags, 1) for text, tags, linked, _ in lines])
     reach = np.arange(-3, 4)
@@ -144,11 +159,29 @@ def content_lines(lines: list[tuple[str, int, int, tuple[int, ...]]]) -> np.ndar
 
 
 def main_text(html: str | None) -> str:
-    """The page's main text, one line per block; empty for a null or empty page and for one of links alone."""
+    """The page's main text, one line per block; empty for a null or empty page and for one of links alone outside articles."""
     # Where names leave nothing to read, they marked a wrapper of the whole page.
     return _text_of(html or "", _Lines()) or _text_of(html or "", _Lines(by_name=False))
 
 
+def _within(page: _Lines, chosen: set[int]) -> list[bool]:
+    """For each element whether it is, or lies inside, a chosen one."""
+    inside = [0 in chosen]
+    for n in range(1, len(page.kinds)):
+        inside.append(n in chosen or inside[page.parents[n]])
+    return inside
+
+
+def _content_held(page: _Lines, content: np.ndarray) -> list[int]:
+    """For each element how many content lines it holds, at any depth."""
+    held = [0] * len(page.kinds)
+    for i in np.flatnonzero(content):
+        held[page.lines[i][3]] += 1
+    for n in range(len(held) - 1, 0, -1):
+        held[page.parents[n]] += held[n]
+    return held
+
+
 def _text_of(html: str, page: _Lines) -> str:
     page.feed(html)
     page.close()
@@ -156,16 +189,19 @@ def _text_of(html: str, page: _Lines) -> str:
     lines = page.lines
     content = content_lines(lines) if lines else np.zeros(0, dtype=bool)
     if not content.any():
-        return ""
+        # An article may be linked as a whole.
+        around = _within(page, {n for n, kind in enumerate(page.kinds) if kind == "article"})
+        return "\n".join(x[0] for x in lines if around[x[3]])
     weight = np.array([len(x[0]) for x in lines]) * content
-    articles = {n for i in np.flatnonzero(content) for n in lines[i][3] if page.kinds[n] in ("article", "main")}
-    inside = np.array([bool(articles & set(x[3])) for x in lines])
+    holds = _content_held(page, content)
+    articles = _within(page, {n for n, kind in enumerate(page.kinds) if holds[n] and kind in ("article", "main")})
+    inside = np.array([articles[x[3]] for x in lines])
     if 2 * weight[inside].sum() >= weight.sum() and inside.any():
         return "\n".join(x[0] for x, kept in zip(lines, inside, strict=True) if kept)
-    around = set.intersection(*(set(lines[i][3]) for i in np.flatnonzero(content)))
-    region = max(around, default=None)
+    # The innermost element around all content; 0 stands for the whole page.
+    region = _within(page, {max(n for n, held in enumerate(holds) if held == content.sum())})
     first, last = np.flatnonzero(content)[[0, -1]]
-    kept = [i for i, x in enumerate(lines) if region is None or region in x[3]]
+    kept = [i for i, x in enumerate(lines) if region[x[3]]]
     # Menus at the edges of the region go; all else belongs to the text, short lines too.
     own = [i for i in kept if first <= i <= last or 2 * lines[i][2] <= len(lines[i][0])]
     return "\n".join(lines[i][0] for i in kept if own[0] <= i <= own[-1])

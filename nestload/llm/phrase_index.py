@@ -201,7 +201,7 @@ def _spans(segment: str, item_id: str, found: list[tuple[np.ndarray, int]], firs
     row = np.searchsorted(firsts, start, "right") - 1
     return pa.RecordBatch.from_pydict({
         "segment": pa.array([segment] * len(row)), "row": pa.array(row.astype(np.int32)),
-        "item_id": pa.array([item_id] * len(row)), "start": pa.array(start - firsts[row]), "stop": pa.array(stop - firsts[row]),
+        "item_id": pa.array([item_id] * len(row), pa.string()), "start": pa.array(start - firsts[row]), "stop": pa.array(stop - firsts[row]),
     })
 
 
@@ -230,11 +230,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     One row per document row: doc_id, n_words, n_hit (words inside an occurrence
     of an item's window), n_items and items (the matching item ids as strings, in
     order).  Items without words match nothing; rows repeating an item_id are one
-    item with the windows of all.  Items are searched in blocks of a bounded
+    item with the windows of all.  Windows of items without an id count in n_hit
+    alone.  Items are searched in blocks of a bounded
     number of words, so the benchmark may be of any size.
     """
     spark = docs.sparkSession
-    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).where("item_id is not null")
+    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     blocks: list[list[tuple[str, list[str]]]] = [[]]
     room = ITEM_BLOCK_WORDS
     vocabulary: set[str] = set()

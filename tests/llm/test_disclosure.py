@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from nestload.llm.disclosure import sanitise
+from nestload.llm.disclosure import entity_spans, sanitise
 from tests.llm.rows import DOC_SCHEMA, corpora
 
 PATTERNS = {
@@ -80,3 +80,13 @@ def test_contexts_are_documents_and_not_lines(spark):
     found = {r["doc_id"]: r for r in sanitise(spark.createDataFrame(rows, DOC_SCHEMA)).collect()}
     assert found[0]["text"] == "about lamps\n[term]\n[email]"
     assert not any(found[i]["terms"] for i in range(4, len(rows)))
+
+
+def test_text_with_very_many_matches(spark):
+    text = " ".join(f"a{i}@example.org é" for i in range(100_000))  # made-up addresses
+    docs = spark.createDataFrame([(text,)], "text string")
+    row = docs.select(entity_spans(F.col("text")).alias("found")).select(
+        F.transform("found", lambda s: s["start"]).alias("starts"), F.transform("found", lambda s: s["stop"]).alias("stops")
+    ).first()
+    wanted = [m.span() for m in re.finditer(PATTERNS["email"], text)]
+    assert list(zip(row["starts"], row["stops"], strict=True)) == wanted

@@ -64,3 +64,16 @@ def test_odd_pages(spark):
     rows = spark.createDataFrame([(None, None, None), (1, "u", "<p>x"), (1, "u", "<p>x")], "page_id long, url string, html string")
     assert sorted(r["text"] for r in extract_pages(rows).collect()) == ["", "x", "x"]
     assert extract_pages(rows.limit(0)).count() == 0
+
+
+def test_odd_markup_and_named_paragraphs_keep_the_text():
+    text = LONG.strip()
+    for page in (f"<![foo bar]><p>{LONG}</p>", f"<![><p>{LONG}</p>", f"<p>{LONG}</p></b></div>"):
+        assert main_text(page) == text
+    assert main_text("<nav><a href='/'>Home</a></nav><article><a href='/x'><p>All of it is linked.</p></a></article>") == "All of it is linked."
+    page = f"<article><p>{LONG}</p><p class='search-results'>Found here.</p><p class='widget'>A widget.</p><p class='ad'>Buy.</p></article>"
+    assert main_text(page) == f"{text}\nFound here.\nA widget."
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    assert main_text("<div>made up " * 50_000).count("\n") == 49_999

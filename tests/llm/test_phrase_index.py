@@ -58,3 +58,10 @@ def test_proximity_finds_words_in_any_order(spark):
     index = stored(spark, build_index(spark.createDataFrame(rows, DOC_SCHEMA).coalesce(1), ["fox", "green", "red"]), "index")
     found = find_items(index, [("i", ["fox", "green", "red"])], term_counts(index), slop=4)
     assert [r["row"] for r in found.collect()] == [0]
+
+
+def test_items_without_an_id_count_as_hits_alone(spark):
+    docs = spark.createDataFrame([(1, "one red fox", "", "", 0), (2, "none", "", "", 0)], DOC_SCHEMA)
+    items = spark.createDataFrame([(None, "red fox"), (7, "one red")], "item_id long, text string")
+    found = {r["doc_id"]: (r["n_hit"], r["items"]) for r in find_contamination(docs, items).collect()}
+    assert found == {1: (3, ["7"]), 2: (0, [])}
