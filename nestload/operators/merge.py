@@ -1,9 +1,7 @@
 """Keyed merge: null-safe key matching, upsert and merge-or-create.
 
-Parquet tables cannot be updated in place, so an upsert writes the merged rows
-as a new version of the table and moves the table's location to it.  Old
-versions stay readable until someone removes them; this assumes one writer per
-table at a time.
+Parquet files cannot be updated in place, so a load writes a new version of the
+table: the hash buckets that hold a key of the batch, and no others.
 """
 
 from __future__ import annotations
@@ -12,11 +10,12 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nestload.operators.dedupe import dedupe_by_key
 from nestload.operators.nested import conform_schema
-from nestload.operators import tables
+from nestload.operators import tables, versions
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -58,24 +57,40 @@ def merge_or_create(
     path: str,
     order: Sequence[Column],
     namespace_location: str | None = None,
+    bucket_bytes: int = versions.BUCKET_BYTES,
 ) -> bool:
     """Load one batch into a keyed table, creating the table when absent.
 
     The batch is reduced to one row per key under ``order`` and checked for
     emptiness (an empty batch writes nothing and creates nothing).  It is then
     bound by name to ``schema`` and upserted, or written as the first version.
-    A table that the session does not know is found by its path, as in a new
-    process.  Returns whether anything was written.  Reloading the same batch leaves the
+    The table is found by its path, also by a process that does not know its name
+    yet.  Returns whether anything was written.  Reloading the same batch leaves the
     table's rows unchanged.
+
+    Once a table outgrows ``bucket_bytes`` it is split into hash buckets of about
+    that size, and a load reads and writes only the buckets its keys fall into.
     """
     if is_empty_batch(batch):
         return False
     conformed = conform_schema(dedupe_by_key(batch, keys, order), schema)
-    qualified = tables.qualified(namespace, name)
-    tables.ensure_namespace(spark, namespace, namespace_location)
-    current = tables.reopen_table(spark, namespace, name, path)
-    if current is not None:
-        tables.write_new_version(spark, qualified, upsert(current, conformed, keys), path)
+    last = versions.open_version(spark, path)
+    if last is None:
+        number, kind, n_buckets = 0, "whole", 1
+        rows = conformed.withColumn(versions.LOADED, F.lit(number))
     else:
-        tables.start_table(spark, namespace, name, conformed, path)
+        number, kind, n_buckets = last.number + 1, "part", last.n_buckets
+        touched = None
+        if n_buckets == 1 or last.parts >= versions.MAX_PARTS:
+            kind = "whole"
+            n_buckets = max(n_buckets, versions.fitting_buckets(spark, last, bucket_bytes))
+        else:
+            typed_keys = batch.select(*[F.col(k).cast(schema[k].dataType).alias(k) for k in keys])
+            found = typed_keys.select(versions.bucket_of(keys, n_buckets).alias("b")).distinct().collect()
+            touched = {r.b for r in found}
+        rows = upsert(versions.stored_rows(spark, last, schema, touched),
+                      conformed.withColumn(versions.LOADED, F.lit(number)), keys)
+    written = versions.write_version(spark, path, rows, keys, number, kind, n_buckets)
+    tables.ensure_namespace(spark, namespace, namespace_location)
+    versions.register_version(spark, namespace, name, written, path, schema)
     return True

@@ -1,18 +1,16 @@
-"""Registered Parquet tables with versioned locations.
+"""Tables registered by name at a path of their own.
 
-A table is registered in the session catalog at a path.  Its first version is
-written at that path; each later version goes to ``<path>/_versions/<id>`` (a
-folder Spark's file listing skips) and the table's location moves there.  A new
-session can reopen the newest complete version from the folders alone.
+A table is written once and registered in the session catalog.  Tables that loads
+keep changing are stored as versions (see ``versions``); both kinds can be opened
+again in a new session from their path alone.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from nestload.operators import versions
+
 
 def qualified(namespace: str, name: str) -> str:
     return f"`{namespace}`.`{name}`"
@@ -42,66 +40,19 @@ def open_table(spark: SparkSession, qualified_name: str) -> DataFrame | None:
     return spark.table(qualified_name)
 
 
-def _write_version(df: DataFrame, path: str) -> str:
-    version = f"{path.rstrip('/')}/_versions/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    df.write.format("parquet").mode("errorifexists").save(version)
-    return version
-
-
-def start_table(spark: SparkSession, namespace: str, name: str, df: DataFrame, path: str) -> None:
-    """Write a table's first version, also where an earlier first write broke off and left files."""
-    fs, base = _fs(spark, path)
-    if fs.exists(base):
-        _write_version(df, path)
-        reopen_table(spark, namespace, name, path)
-    else:
-        create_table(spark, namespace, name, df, path)
-
-
-def write_new_version(spark: SparkSession, qualified_name: str, df: DataFrame, path: str) -> str:
-    """Write ``df`` as a new version under ``path`` and point the table at it.
-
-    The new rows are written in full before the location moves, so a failed
-    write leaves the previous version in place.  ``df`` may read the current
-    version: nothing is overwritten.
-    """
-    version = _write_version(df, path)
-    spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION '{version}'")
-    spark.catalog.refreshTable(qualified_name.replace("`", ""))
-    return version
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def latest_version_path(spark: SparkSession, path: str) -> str | None:
-    """The newest complete version below ``path`` (one with a ``_SUCCESS`` marker)."""
-    fs, base = _fs(spark, path)
-    candidates = []
-    versions = fs.makeQualified(base).suffix("/_versions")
-    if fs.exists(versions):
-        for status in fs.listStatus(versions):
-            p = status.getPath()
-            if status.isDirectory() and fs.exists(p.suffix("/_SUCCESS")):
-                candidates.append(p.toString())
-    if candidates:
-        return max(candidates)
-    if fs.exists(base.suffix("/_SUCCESS")):
-        return fs.makeQualified(base).toString()
-    return None
-
-
 def reopen_table(spark: SparkSession, namespace: str, name: str, path: str) -> DataFrame | None:
-    """Register the newest complete version found at ``path`` and open it; None if there is none."""
+    """Open a table by name, or register what is stored at ``path`` first; None if there is nothing."""
     qualified_name = qualified(namespace, name)
     if table_exists(spark, qualified_name):
         return spark.table(qualified_name)
-    location = latest_version_path(spark, path)
-    if location is None:
+    version = versions.open_version(spark, path)
+    if version is not None:
+        ensure_namespace(spark, namespace)
+        versions.register_version(spark, namespace, name, version, path)
+        return spark.table(qualified_name)
+    fs, base = versions.file_system(spark, path)
+    if not fs.exists(base.suffix("/_SUCCESS")):
         return None
     ensure_namespace(spark, namespace)
-    spark.sql(f"CREATE TABLE {qualified_name} USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {qualified_name} USING parquet LOCATION '{base.toString()}'")
     return spark.table(qualified_name)
