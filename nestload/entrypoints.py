@@ -18,7 +18,7 @@ from nestload import functions as fn
 from nestload.operators import dedupe as dd
 from nestload.operators import merge as mg
 from nestload.operators import nested, tables
-from nestload.plans import daily, ingest, preprocess, reports, staging
+from nestload.plans import daily, ingest, market, preprocess, reports, staging
 from nestload.plans import listing_model as model
 from nestload.settings import new_run_dir
 from nestload.sources import api
@@ -354,6 +354,31 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_price_quantiles(_listings(spark, tables_dir))
 
 
+def property_status_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status changes of each property (listed, reduced, pending, sold) with their dates."""
+    return market.property_status_timeline(_listings(spark, tables_dir))
+
+
+def market_velocity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, the properties offered, those sold later and the median days to sale."""
+    return market.market_velocity_report(_listings(spark, tables_dir))
+
+
+def office_agent_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agents who appear under another office than on their last date."""
+    return market.office_agent_changes(read_table(spark, tables_dir, "listing_contacts"))
+
+
+def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest comparable sold properties of every property on offer."""
+    return market.comparable_sales(_listings(spark, tables_dir))
+
+
+def repeat_sales_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly price index from properties sold more than once."""
+    return market.repeat_sales_index(_listings(spark, tables_dir))
+
+
 # --- staging tables ---------------------------------------------------------------------------
 
 

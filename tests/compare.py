@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["feed_config", "run_log", "fetch_requests", "fetch_responses", "listings"]
+TABLES = ["feed_config", "run_log", "fetch_requests", "fetch_responses", "listings", "listing_contacts"]
 
 
 def normalise(value):
