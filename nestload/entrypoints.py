@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nestload import functions as fn
+from nestload.load_listings import load_in_new_process
 from nestload.operators import dedupe as dd
 from nestload.operators import merge as mg
 from nestload.operators import nested, tables
@@ -28,6 +29,7 @@ from nestload.sources.responses import accepted_with_batch, attempt_outcomes
 from nestload.sources.tables import read_table
 
 SPLIT_DATE = dt.date(2022, 4, 15)
+LISTING_FEEDS = ["list-sold", "list-for-rent", "list-for-sale"]
 
 
 def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,36 +455,34 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skip_empty_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per scheduled (feed, batch date): listing rows, and whether the batch was written.
+    """April's planned batches, each written to its own table if it has rows; what was written."""
 
-    Each batch is one partition of a table written in a single job; a batch with
-    no rows gets no folder and no file.  The schedule is the scheduler history.
-    """
-
-    path = new_run_dir(spark, "batches")
-    listings = _listings(spark, tables_dir)
-    staging.write_batches_if_nonempty(listings, path, ["feed", "batch_date"])
-    schedule = (
-        read_table(spark, tables_dir, "run_log")
-        .select(F.col("endpoint").alias("feed"), F.col("logical_date").alias("batch_date"))
-        .distinct()
+    root = new_run_dir(spark, "batches")
+    planned = [(feed, dt.date(2022, 4, day)) for feed in LISTING_FEEDS for day in range(1, 30)]
+    return staging.write_batches(
+        spark, _listings(spark, tables_dir), planned, ("feed", "batch_date"), _run_namespace(root), root
     )
-    counts = listings.groupBy("feed", "batch_date").agg(F.count(F.lit(1)).alias("rows"))
-    schema = "feed string, batch_date date"
-    try:
-        landed = spark.read.schema(schema).parquet(path).select("feed", "batch_date").distinct()
-    except Exception:
-        landed = spark.createDataFrame([], schema)
-    landed = landed.withColumn("written", F.lit(True))
-    return (
-        schedule.join(counts, ["feed", "batch_date"], "left")
-        .join(landed, ["feed", "batch_date"], "left")
-        .select(
-            "feed", "batch_date",
-            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-            F.coalesce(F.col("written"), F.lit(False)).alias("written"),
-        )
+
+
+def staging_table_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that daily loads make of the staging tables, with its row counts."""
+
+    root = new_run_dir(spark, "versions")
+    return staging.load_days(spark, _listings(spark, tables_dir), _run_namespace(root), root)
+
+
+def resume_staging_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings before the split date loaded here, the others by a new process that finds the tables by path."""
+
+    root = new_run_dir(spark, "resumed")
+    namespace = _run_namespace(root)
+    staging.load_staging(spark, _listings(spark, tables_dir).where(F.col("batch_date") < F.lit(SPLIT_DATE)), namespace, root)
+    found = load_in_new_process(
+        spark, f"{tables_dir.rstrip('/')}/listings.parquet", root, namespace, SPLIT_DATE.isoformat()
     )
+    after = staging.stored_row_counts(spark, root)
+    rows = [(t, n is not None, n or 0, after[t] or 0) for t, n in found.items()]
+    return spark.createDataFrame(rows, "table_name string, found boolean, rows_before bigint, row_count bigint")
 
 
 def staging_daily_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -632,6 +632,17 @@ def bad_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.write_split(spark, split, run).select("request_id", "pos", "reason", "raw")
 
 
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined items replayed once price and beds may hold text; how many load now."""
+
+    run = new_run_dir(spark, "replay")
+    split = ingest.split_good_and_quarantine(_accepted(spark, tables_dir), model.listing_schema())
+    quarantine = ingest.write_split(spark, split, run)
+    return ingest.replay_quarantine(
+        spark, quarantine, model.listing_schema(), ["price", "beds"], _run_namespace(run), f"{run}/replayed"
+    )
+
+
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined items per batch date, endpoint and reason."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestload.functions import parse_timestamp_utc
-from nestload.operators import tables
+from nestload.operators import tables, versions
 from nestload.operators.dedupe import dedupe_by_key
 from nestload.operators.merge import is_empty_batch, merge_or_create
 from nestload.plans import listing_model as model
@@ -74,6 +74,41 @@ def staging_row_counts(spark: SparkSession, namespace: str, table_names: list[st
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def load_days(spark: SparkSession, listings: DataFrame, namespace: str, root: str) -> DataFrame:
+    """Load listings one batch date at a time, in date order, and report every table version this made.
+
+    One row per table and version: table_name, version, batch_date (the day loaded),
+    inserted, replaced and row_count.  Starts from absent tables, so that each version
+    belongs to one day.  Any version can be read or restored afterwards (``versions``).
+    """
+    days = [r.batch_date for r in listings.select("batch_date").distinct().orderBy("batch_date").collect()]
+    made: dict[str, list] = {t: [] for t in model.STAGING_TABLES}
+    for day in days:
+        written = load_staging(spark, listings.where(F.col("batch_date") == F.lit(day)), namespace, root)
+        for table in sorted(t for t, done in written.items() if done):
+            made[table].append(day)
+    with ThreadPoolExecutor(max_workers=len(made)) as pool:
+        histories = pool.map(lambda t: versions.version_history(spark, f"{root.rstrip('/')}/{t}"), made)
+        rows = [
+            (table, h["version"], day, h["inserted"], h["replaced"], h["row_count"])
+            for table, history in zip(made, histories)
+            for h, day in zip(history, made[table], strict=True)
+        ]
+    return spark.createDataFrame(
+        rows, "table_name string, version bigint, batch_date date, inserted bigint, replaced bigint, row_count bigint"
+    )
+
+
+def stored_row_counts(spark: SparkSession, root: str) -> dict[str, int | None]:
+    """Rows of every staging table stored under ``root``, None where there is no table."""
+    out = {}
+    for table in model.STAGING_TABLES:
+        path = f"{root.rstrip('/')}/{table}"
+        found = versions.open_version(spark, path) is not None
+        out[table] = versions.read_version(spark, path).count() if found else None
+    return out
+
+
 def latest_rows_by_day(rows: DataFrame, keys: list[str], day: str, within_day: list[Column]) -> DataFrame:
     """The table that daily upserts in date order leave behind, computed in one pass.
 
@@ -98,19 +133,27 @@ def daily_property_rows(listings: DataFrame) -> DataFrame:
     )
 
 
-def write_batches_if_nonempty(batches: DataFrame, path: str, partition_cols: list[str]) -> bool:
-    """Write each batch (a partition of ``partition_cols``) only where it has rows.
+def write_batches(
+    spark: SparkSession, rows: DataFrame, batches: list[tuple], batch_columns: tuple[str, str], namespace: str, root: str
+) -> DataFrame:
+    """Write every batch that has rows to a table of its own; an empty one gets neither table nor files.
 
-    A partitioned write creates folders and files for the batches present in
-    the data and nothing for empty ones; an entirely empty input writes nothing
-    at all (no folder, no table).  Returns whether anything was written.
+    ``batches`` are the planned values of ``batch_columns``, a name and a date.  One
+    aggregate finds the batches with rows.  Returns one row per planned batch: its
+    columns, ``rows`` and ``written``.
     """
-    if is_empty_batch(batches):
-        return False
-    (
-        batches.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-    return True
+    name_col, date_col = batch_columns
+    counts = {(r[0], r[1]): r[2] for r in rows.groupBy(*batch_columns).agg(F.count(F.lit(1))).collect()}
+    tables.ensure_namespace(spark, namespace, root)
+
+    def write(batch: tuple) -> tuple:
+        name, day = batch
+        table = f"{name.replace('-', '_')}_{day:%Y_%m_%d}"
+        if counts.get(batch):
+            own = rows.where((F.col(name_col) == F.lit(name)) & (F.col(date_col) == F.lit(day)))
+            tables.create_table(spark, namespace, table, own, f"{root}/{table}", namespace_location=root)
+        return (*batch, counts.get(batch, 0), tables.table_exists(spark, tables.qualified(namespace, table)))
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        report = list(pool.map(write, batches))
+    return spark.createDataFrame(report, f"{name_col} string, {date_col} date, rows bigint, written boolean")
