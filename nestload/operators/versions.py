@@ -199,7 +199,7 @@ def register_version(spark: SparkSession, namespace: str, name: str, version: Ve
     schema = schema or declared_schema(spark, version)
     prefix = f"{name}__v"
     files = f"`{namespace}`.`{prefix}{version.number}`"
-    former = [t.name for t in spark.catalog.listTables(namespace) if re.fullmatch(re.escape(prefix) + r"\d+", t.name)]
+    former = [r.tableName for r in spark.sql(f"SHOW TABLES IN `{namespace}` LIKE '{prefix}*'").collect()]
     if f"{prefix}{version.number}" not in former:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"CREATE TABLE {files} ({columns}, {BUCKET} int) USING parquet PARTITIONED BY ({BUCKET}) "
