@@ -15,7 +15,9 @@ radius joins the pivot's component, so a group of copies needs one comparison
 each.  Regions left with several components are joined again.  Where few documents
 lie outside the largest component, these are paired with the region, and the
 triangle inequality rules out pairs whose distances to the pivot differ by more than
-the radius.  Other regions go on around further pivots.
+the radius.  Other regions go on around further pivots.  Sets that share a passage stand
+together in a region for each of its shingles; past the first pivots a pair is looked at
+only where the shingles before differ, which holds where it first meets.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestload.llm.storage import stored
@@ -251,6 +253,11 @@ def _can_link(x: str, y: str) -> Column:
     return shared * (SIMILARITY[0] + SIMILARITY[1]) >= (F.col(f"{x}.n") + F.col(f"{y}.n")) * SIMILARITY[0]
 
 
+def _meet_here(x: str, y: str) -> Column:
+    """False where two sets also share the region before this one, in which they are looked at."""
+    return ~F.coalesce(F.col(f"{x}.before") == F.col(f"{y}.before"), F.lit(False))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component), the smallest node reachable, for every node of links (a, b).
 
@@ -316,7 +323,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     several = held.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), most.alias("most"))
     # The smaller set of a linked pair has its first shared shingle where ``most`` is not negative.
     several = several.where("low < high and most >= 0").select("shingle")
-    members = stored(spark, held.join(several, "shingle").distinct(), "regions")
+    in_order = Window.partitionBy("set_id").orderBy(F.desc("rest"))
+    members = stored(spark, held.join(several, "shingle").distinct().withColumn("before", F.lag("shingle").over(in_order)), "regions")
 
     sets = stored(spark, summaries.where("n > 0 and set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("profile").alias("profile")
@@ -337,10 +345,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 F.min_by("set_id", F.xxhash64("set_id")).alias("first")), "shingle")
             is_pivot = F.col("set_id") == F.col("first")
         else:
-            # About PIVOTS documents of each region, drawn anew at every level.  Regions of the
-            # same documents draw the same ones, so their pairs are measured once.
+            # About PIVOTS documents of each region, drawn anew at every level, four times as many
+            # each time, so that a region of many unlike documents ends after a few levels.  Regions
+            # of the same documents draw the same ones, so their pairs are measured once.
+            wanted = PIVOTS << min(2 * (level - 1), 24)
             draw = F.pmod(F.xxhash64("set_id", F.lit(level)), F.lit(DRAWS))
-            is_pivot = draw * F.col("members") < PIVOTS * DRAWS
+            is_pivot = draw / DRAWS * F.col("members") < wanted
         rows = stored(spark, labelled.join(regions, "shingle").withColumn("is_pivot", is_pivot), f"level-{level}")
         if rows.isEmpty():
             break
@@ -349,14 +359,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         paired = rows.where((outside <= PAIRWISE_OUTSIDE) & F.lit(level > 0))
         x, y = around.alias("x"), around.where("is_pivot").alias("y")
         pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
-                       & _can_link("x", "y")
+                       & _can_link("x", "y") & (F.lit(level == 0) | _meet_here("x", "y"))
                        ).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         # Of each pair at least one lies outside the region's main component.
         x, y = paired.where("component != main").alias("x"), paired.alias("y")
         apart = F.abs(F.col("x.pivot_distance") - F.col("y.pivot_distance"))
         pairs = pairs.union(
             x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
-                   & _can_link("x", "y") & (F.coalesce(apart, F.lit(0.0)) <= RADIUS + 1e-9))
+                   & _can_link("x", "y") & _meet_here("x", "y") & (F.coalesce(apart, F.lit(0.0)) <= RADIUS + 1e-9))
             .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b"))
         )
         measured = stored(spark, _measured(pairs.distinct(), sets, docs), f"distances-{level}")
@@ -366,7 +376,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         if level == 0:
             distances = measured.select(F.col("a").alias("set_id"), F.col("b").alias("first"), F.col("distance").alias("pivot_distance"))
             members = members.drop("pivot_distance").join(distances, ["set_id", "first"], "left")
-        members = members.select("shingle", "set_id", "n", "rest", "pivot_distance")
+        members = members.select("shingle", "set_id", "n", "rest", "before", "pivot_distance")
         level += 1
 
     if labels is None:

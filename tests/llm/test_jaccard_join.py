@@ -48,3 +48,23 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(100)] + [(200, 300)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
     assert found == {**{i: 0 for i in range(101)}, 200: 200, 300: 200}
+
+
+def test_many_unlike_documents_around_one_passage_take_few_levels(spark, monkeypatch):
+    from nestload.llm import jaccard_join
+
+    levels, stored = [], jaccard_join.stored
+
+    def counted(spark_, df, purpose):
+        levels.append(purpose) if purpose.startswith("level-") else None
+        return stored(spark_, df, purpose)
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 2)
+    monkeypatch.setattr(jaccard_join, "PAIRWISE_OUTSIDE", 2)
+    passages = [" ".join(f"p{i}w{j}" for j in range(12)) for i in range(9)]
+    picked = [(a, b, c) for a in range(1, 9) for b in range(a + 1, 9) for c in range(b + 1, 9)]
+    rows = [(i, " ".join(passages[p] for p in (0, *some)), "", "", 0) for i, some in enumerate(picked)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, DOC_SCHEMA))
+    assert sorted(map(tuple, found.collect())) == expected([r[:2] for r in rows])
+    assert len(levels) <= 6
