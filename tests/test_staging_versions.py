@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import uuid
 
-from nestload.load_listings import load_in_new_process
+from nestload.load_listings import lent_executors, load_in_new_process
 from nestload.operators import tables, versions
 from nestload.plans import staging
 from nestload.settings import new_run_dir
@@ -62,3 +62,17 @@ def test_an_empty_batch_gets_neither_table_nor_files(spark):
     assert sorted(f for f in os.listdir(root.removeprefix("file:")) if not f.startswith(".")) == [
         "list_for_sale_2022_04_01", "list_for_sale_2022_04_02"]
     assert not tables.table_exists(spark, f"`{namespace}`.`list_sold_2022_04_01`")
+
+
+def test_executors_are_lent_to_the_new_process_and_asked_back():
+    from types import SimpleNamespace
+
+    said = []
+    context = SimpleNamespace(
+        isLocal=lambda: False, getExecutorIds=lambda: SimpleNamespace(size=lambda: 3),
+        killExecutors=lambda ids: said.append("given"), requestExecutors=lambda n: said.append(n))
+    session = SimpleNamespace(sparkContext=SimpleNamespace(
+        _jsc=SimpleNamespace(sc=lambda: context), getConf=lambda: SimpleNamespace(get=lambda key, default: default)))
+    with lent_executors(session):
+        said.append("load")
+    assert said == ["given", "load", 3]
