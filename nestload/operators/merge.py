@@ -1,7 +1,7 @@
 """Keyed merge: null-safe key matching, upsert and merge-or-create.
 
 Parquet files cannot be updated in place, so a load writes a new version of the
-table: the hash buckets that hold a key of the batch, and no others.
+table: the rows of its batch, which hide the earlier rows of their keys.
 """
 
 from __future__ import annotations
@@ -68,28 +68,25 @@ def merge_or_create(
     yet.  Returns whether anything was written.  Reloading the same batch leaves the
     table's rows unchanged.
 
-    Once a table outgrows ``bucket_bytes`` it is split into hash buckets of about
-    that size, and a load reads and writes only the buckets its keys fall into.
+    A load writes only its own rows, however large the table is.  All rows are written
+    again when a table outgrows ``bucket_bytes``, to split it into hash buckets of about
+    that size, and after every ``versions.MAX_PARTS`` loads.
     """
     if is_empty_batch(batch):
         return False
     conformed = conform_schema(dedupe_by_key(batch, keys, order), schema)
     last = versions.open_version(spark, path)
-    if last is None:
-        number, kind, n_buckets = 0, "whole", 1
-        rows = conformed.withColumn(versions.LOADED, F.lit(number))
-    else:
-        number, kind, n_buckets = last.number + 1, "part", last.n_buckets
-        touched = None
-        if n_buckets == 1 or last.parts >= versions.MAX_PARTS:
-            kind = "whole"
+    number = 0 if last is None else last.number + 1
+    rows = conformed.withColumn(versions.LOADED, F.lit(number))
+    kind, n_buckets = "whole", 1
+    if last is not None:
+        full = last.parts >= versions.MAX_PARTS
+        kind, n_buckets = "part", last.n_buckets
+        if n_buckets == 1 or full:
             n_buckets = max(n_buckets, versions.fitting_buckets(spark, last, bucket_bytes))
-        else:
-            typed_keys = batch.select(*[F.col(k).cast(schema[k].dataType).alias(k) for k in keys])
-            found = typed_keys.select(versions.bucket_of(keys, n_buckets).alias("b")).distinct().collect()
-            touched = {r.b for r in found}
-        rows = upsert(versions.stored_rows(spark, last, schema, touched),
-                      conformed.withColumn(versions.LOADED, F.lit(number)), keys)
+        if full or n_buckets > last.n_buckets:
+            kind = "whole"
+            rows = upsert(versions.stored_rows(spark, last, schema), rows, keys)
     written = versions.write_version(spark, path, rows, keys, number, kind, n_buckets)
     tables.ensure_namespace(spark, namespace, namespace_location)
     versions.register_version(spark, namespace, name, written, path, schema)

@@ -1,16 +1,17 @@
-"""Keyed tables stored as versions of hash buckets.
+"""Keyed tables stored as versions, each adding its rows to those before.
 
-A row's bucket is a hash of its key.  A load writes only the buckets that hold a
-key of its batch; a version consists of the newest files of every bucket, so the
-files of all other buckets are shared with the version before.  Versions are
-folders below ``<path>/_versions``::
+A load writes the rows of its batch and no others.  A version consists of the files
+of the last version that held all rows and of those added since; of the rows with
+one key the newest counts.  A large table is also split into buckets by a hash of
+the key.  Versions are folders below ``<path>/_versions``::
 
     v000004-part-16-1f0c…/_bucket=3/…
 
-that is the version's number, whether it holds all buckets (``whole``,
-``restored``) or some (``part``), and the number of buckets.  A version counts once
+that is the version's number, whether it holds all rows (``whole``, ``restored``)
+or those of one batch (``part``), and the number of buckets.  A version counts once
 its write has ended, so a load that broke off leaves the table as it was.  The
-folders alone describe the table: a new process needs only the path.  There is
+folders alone describe the table (its key columns are marked in the files' schema):
+a new process needs only the path.  There is
 one writer per table at a time.
 
 Each stored row also carries the number of the version that loaded it last, from
@@ -24,26 +25,38 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 BUCKET = "_bucket"
 LOADED = "_loaded"
+LAYER = "_layer"
+KEY_PART = "key_part"
 BUCKET_BYTES = 256 << 20
 MAX_PARTS = 64
-"""Partial versions in a row before a load writes all buckets, which bounds the folders to look at."""
+"""Partial versions in a row before a load writes all rows, which bounds the folders to look at."""
 
 
 @dataclass(frozen=True)
 class Version:
-    """One complete version: its number, its bucket count and the folder of every bucket that has rows."""
+    """One complete version: its number, its bucket count and where its rows are.
+
+    ``folders`` has the newest folder of every bucket that has rows, ``layers`` all folders
+    to read: the number of the version that wrote it, the bucket and the place.
+    """
 
     number: int
     kind: str
     n_buckets: int
     parts: int
     folders: dict[int, str]
+    layers: tuple[tuple[int, int, str], ...]
+
+    @property
+    def layered(self) -> bool:
+        """Whether a key may have rows in several folders."""
+        return len(self.layers) > len(self.folders)
 
 
 def file_system(spark: SparkSession, path: str):
@@ -66,6 +79,7 @@ def open_version(spark: SparkSession, path: str, number: int | None = None) -> V
     """A version of the table at ``path``, the newest by default; None when there is none."""
     fs, base = file_system(spark, path)
     folders: dict[int, str] = {}
+    layers = []
     newest = None
     parts = 0
     for folder in reversed(_complete_folders(fs, base)):
@@ -76,13 +90,15 @@ def open_version(spark: SparkSession, path: str, number: int | None = None) -> V
         for status in fs.listStatus(folder):
             name = status.getPath().getName()
             if name.startswith(BUCKET + "="):
-                folders.setdefault(int(name.split("=")[1]), status.getPath().toString())
+                bucket, place = int(name.split("=")[1]), status.getPath().toString()
+                folders.setdefault(bucket, place)
+                layers.append((int(order[1:]), bucket, place))
         if kind != "part":
             break
         parts += 1
     if newest is None or (number is not None and newest[0] != number):
         return None
-    return Version(*newest, parts, folders)
+    return Version(*newest, parts, folders, tuple(layers))
 
 
 def bucket_of(keys: Sequence[str], n_buckets: int) -> Column:
@@ -90,13 +106,19 @@ def bucket_of(keys: Sequence[str], n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
 
 
-def stored_rows(spark: SparkSession, version: Version, schema: StructType, buckets: set[int] | None = None) -> DataFrame:
-    """Rows of a version (or of some of its buckets) with the number of the version that loaded each."""
-    stored = StructType([*schema.fields]).add(LOADED, IntegerType())
-    folders = [f for b, f in sorted(version.folders.items()) if buckets is None or b in buckets]
-    if not folders:
-        return spark.createDataFrame([], stored)
-    return spark.read.schema(stored).parquet(*folders)
+def stored_rows(spark: SparkSession, version: Version, columns: StructType | None = None) -> DataFrame:
+    """Rows of a version, with its own or the given columns and the number of the version that loaded each."""
+    schema = declared_schema(spark, version)
+    found = spark.read.schema(StructType([*(columns or schema).fields]).add(LOADED, IntegerType())).parquet(*[f for _, _, f in version.layers])
+    if not version.layered:
+        return found
+    newest = F.row_number().over(Window.partitionBy(*key_columns(schema)).orderBy(F.desc(LOADED)))
+    return found.withColumn(LAYER, newest).where(F.col(LAYER) == 1).drop(LAYER)
+
+
+def key_columns(schema: StructType) -> list[str]:
+    """The columns marked as the table's key."""
+    return [f.name for f in schema.fields if KEY_PART in f.metadata]
 
 
 def read_version(spark: SparkSession, path: str, number: int | None = None) -> DataFrame:
@@ -104,7 +126,7 @@ def read_version(spark: SparkSession, path: str, number: int | None = None) -> D
     version = open_version(spark, path, number)
     if version is None:
         raise ValueError(f"no version {'' if number is None else number} at {path}")
-    return stored_rows(spark, version, declared_schema(spark, version)).drop(LOADED)
+    return stored_rows(spark, version).drop(LOADED)
 
 
 def declared_schema(spark: SparkSession, version: Version) -> StructType:
@@ -118,7 +140,8 @@ def write_version(
 ) -> Version:
     """Write rows, which carry ``_loaded``, as version ``number`` and return it."""
     folder = f"{path.rstrip('/')}/_versions/v{number:06d}-{kind}-{n_buckets}-{uuid.uuid4().hex[:12]}"
-    placed = rows.withColumn(BUCKET, bucket_of(keys, n_buckets) if n_buckets > 1 else F.lit(0))
+    marked = [F.col(c).alias(c, metadata={KEY_PART: True}) if c in keys else F.col(c) for c in rows.columns]
+    placed = rows.select(*marked).withColumn(BUCKET, bucket_of(keys, n_buckets) if n_buckets > 1 else F.lit(0))
     if n_buckets > 1:
         placed = placed.repartition(BUCKET)
     placed.write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
@@ -127,12 +150,13 @@ def write_version(
 
 def fitting_buckets(spark: SparkSession, version: Version, bucket_bytes: int) -> int:
     """A power of two of buckets of about ``bucket_bytes``; sizes are taken from a few, as a hash fills all alike."""
-    looked_at = list(version.folders.values())[:8]
+    some = set(list(version.folders)[:8])
+    looked_at = [f for _, b, f in version.layers if b in some]
     if not looked_at:
         return version.n_buckets
     fs, _ = file_system(spark, looked_at[0])
     sizes = [fs.getContentSummary(file_system(spark, f)[1]).getLength() for f in looked_at]
-    total = sum(sizes) / len(sizes) * len(version.folders)
+    total = sum(sizes) / len(some) * len(version.folders)
     return 1 << max(0, int(total // bucket_bytes)).bit_length()
 
 
@@ -141,48 +165,44 @@ def restore_version(spark: SparkSession, path: str, number: int, keys: Sequence[
     wanted, last = open_version(spark, path, number), open_version(spark, path)
     if wanted is None:
         raise ValueError(f"no version {number} at {path}")
-    rows = stored_rows(spark, wanted, declared_schema(spark, wanted))
+    rows = stored_rows(spark, wanted)
     return write_version(spark, path, rows, keys, last.number + 1, "restored", wanted.n_buckets)
 
 
 def version_history(spark: SparkSession, path: str) -> list[dict]:
     """Every version with its row count and the rows its load inserted and replaced.
 
-    One scan of a single narrow column counts the rows of every stored bucket; what
-    comes to the driver is one row per version and bucket.  A restored version has
-    neither insertions nor replacements (None).
+    A scan of the key columns finds the version in which each key first stands since all
+    rows were last written; what comes to the driver is one row per version.  A restored
+    version has neither insertions nor replacements (None).
     """
-    fs, base = file_system(spark, path)
-    folders = _complete_folders(fs, base)
-    if not folders:
+    last = open_version(spark, path)
+    if last is None:
         return []
-    place = F.col("_metadata.file_path")
-    counted = (
-        spark.read.schema(f"{LOADED} int").option("recursiveFileLookup", "true")
-        .parquet(*[f.toString() for f in folders])
-        .select(
-            F.regexp_extract(place, r"/v(\d+)-[a-z]+-\d+-[0-9a-f]+/", 1).cast("int").alias("version"),
-            F.regexp_extract(place, BUCKET + r"(?:=|%3D)(\d+)/", 1).cast("int").alias("bucket"),
-            LOADED,
-        )
-        .groupBy("version", "bucket")
-        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col(LOADED) == F.col("version"), 1)).alias("loaded"))
-        .collect()
-    )
-    own: dict[int, dict[int, tuple[int, int]]] = {}
-    for r in counted:
-        own.setdefault(r.version, {})[r.bucket] = (r.n, r.loaded)
-    history, sizes, before = [], {}, 0
-    for folder in folders:
+    fs, base = file_system(spark, path)
+    versions, starts = [], []
+    for folder in _complete_folders(fs, base):
         number, kind = re.match(r"v(\d+)-([a-z]+)-", folder.getName()).groups()
-        written = own.get(int(number), {})
-        sizes = {**(sizes if kind == "part" else {}), **{b: n for b, (n, _) in written.items()}}
-        row_count = sum(sizes.values())
-        loaded = sum(n for _, n in written.values())
+        versions.append((int(number), kind, folder.toString()))
+        starts.append(starts[-1] if kind == "part" else int(number))
+    schema = declared_schema(spark, last)
+    keys = key_columns(schema)
+    start_of = F.element_at(F.create_map(*[F.lit(x) for (number, *_), start in zip(versions, starts) for x in (number, start)]), F.col("version"))
+    rows = (
+        spark.read.schema(StructType([schema[k] for k in keys]).add(LOADED, IntegerType()))
+        .option("recursiveFileLookup", "true").parquet(*[folder for *_, folder in versions])
+        .withColumn("version", F.regexp_extract("_metadata.file_path", r"/v(\d+)-[a-z]+-\d+-[0-9a-f]+/", 1).cast("int"))
+    )
+    loaded = rows.where(F.col(LOADED) == F.col("version")).groupBy("version").count().collect()
+    first = rows.groupBy(start_of.alias("start"), *keys).agg(F.min("version").alias("version")).groupBy("version").count().collect()
+    loads, new_keys = {r[0]: r[1] for r in loaded}, {r[0]: r[1] for r in first}
+    history, before = [], 0
+    for number, kind, _ in versions:
+        row_count = new_keys.get(number, 0) + (before if kind == "part" else 0)
         inserted = None if kind == "restored" else row_count - before
         history.append({
-            "version": int(number), "inserted": inserted,
-            "replaced": None if inserted is None else loaded - inserted, "row_count": row_count,
+            "version": number, "inserted": inserted,
+            "replaced": None if inserted is None else loads.get(number, 0) - inserted, "row_count": row_count,
         })
         before = row_count
     return history
@@ -192,23 +212,29 @@ def register_version(spark: SparkSession, namespace: str, name: str, version: Ve
                      schema: StructType | None = None) -> None:
     """Make ``<namespace>.<name>`` show a version.
 
-    The version's buckets become the partitions of a catalog table of its own, and
-    the name is a view of its declared columns.  Replacing the view is one step, so
-    a reader sees all buckets of one version.
+    The version's folders become the partitions of a catalog table of its own, and
+    the name is a view of its declared columns with the newest row of every key.
+    Replacing the view is one step, so a reader sees all rows of one version.
     """
-    schema = schema or declared_schema(spark, version)
+    stored = declared_schema(spark, version)
+    schema = schema or stored
     prefix = f"{name}__v"
     files = f"`{namespace}`.`{prefix}{version.number}`"
     former = [r.tableName for r in spark.sql(f"SHOW TABLES IN `{namespace}` LIKE '{prefix}*'").collect()]
     if f"{prefix}{version.number}" not in former:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE {files} ({columns}, {BUCKET} int) USING parquet PARTITIONED BY ({BUCKET}) "
+        spark.sql(f"CREATE TABLE {files} ({columns}, {LAYER} int, {BUCKET} int) USING parquet PARTITIONED BY ({LAYER}, {BUCKET}) "
                   f"LOCATION '{path.rstrip('/')}/_versions'")
-        if version.folders:
+        if version.layers:
             spark.sql(f"ALTER TABLE {files} ADD " + " ".join(
-                f"PARTITION ({BUCKET}={b}) LOCATION '{f}'" for b, f in sorted(version.folders.items())))
+                f"PARTITION ({LAYER}={n}, {BUCKET}={b}) LOCATION '{f}'" for n, b, f in version.layers))
     shown = ", ".join(f"`{f.name}`" for f in schema.fields)
-    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT {shown} FROM {files}")
+    rows = files
+    if version.layered:
+        keys = ", ".join(f"`{k}`" for k in key_columns(stored))
+        rows = (f"(SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {LAYER} DESC) AS _newest FROM {files}) "
+                "WHERE _newest = 1")
+    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT {shown} FROM {rows}")
     for old in former:
         if old != f"{prefix}{version.number}":
             spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{old}`")

@@ -13,6 +13,7 @@ from nestload.operators import tables, versions
 from nestload.operators.dedupe import dedupe_by_key
 from nestload.operators.merge import is_empty_batch, merge_or_create
 from nestload.plans import listing_model as model
+from nestload.settings import new_run_dir
 
 
 def load_staging(
@@ -81,10 +82,13 @@ def load_days(spark: SparkSession, listings: DataFrame, namespace: str, root: st
     inserted, replaced and row_count.  Starts from absent tables, so that each version
     belongs to one day.  Any version can be read or restored afterwards (``versions``).
     """
-    days = [r.batch_date for r in listings.select("batch_date").distinct().orderBy("batch_date").collect()]
+    days = [r.batch_date for r in listings.select("batch_date").distinct().orderBy("batch_date").collect() if r.batch_date]
+    # Listings are laid out by day once, so that each load reads its own day and no other.
+    by_day = new_run_dir(spark, "days")
+    listings.withColumn("_day", F.col("batch_date")).write.partitionBy("_day").parquet(by_day)
     made: dict[str, list] = {t: [] for t in model.STAGING_TABLES}
     for day in days:
-        written = load_staging(spark, listings.where(F.col("batch_date") == F.lit(day)), namespace, root)
+        written = load_staging(spark, spark.read.schema(listings.schema).parquet(f"{by_day}/_day={day}"), namespace, root)
         for table in sorted(t for t, done in written.items() if done):
             made[table].append(day)
     with ThreadPoolExecutor(max_workers=len(made)) as pool:

@@ -107,3 +107,12 @@ def test_many_partial_versions_are_followed_by_a_whole_one(grown, monkeypatch):
     kinds = [os.path.basename(f).split("-")[1] for f in sorted(glob.glob(grown.path + "/_versions/v*"))]
     assert kinds == ["whole", "whole", "part", "part", "whole", "part"]
     assert grown.rows() == grown.expected
+
+
+def test_a_load_writes_only_the_rows_of_its_batch(spark):
+    table = Table(spark)
+    table.load([(i, "x", "a") for i in range(500)], bucket_bytes=1 << 20)
+    before = table.files()
+    table.load([(i, "x", "b") for i in range(499, 502)], bucket_bytes=1 << 20)
+    assert spark.read.parquet(*(table.files() - before)).count() == 3
+    assert table.rows() == table.expected
