@@ -116,3 +116,18 @@ def test_typed_scan_plus_mismatches_equal_records(spark, scale):
     quarantine = entrypoints.bad_record_quarantine(spark, folder)
     mismatched = quarantine.where(F.col("reason") == "schema_mismatch").count()
     assert typed + mismatched == entrypoints.envelope_unwrap(spark, folder).count()
+
+
+def test_large_payloads_reach_python_a_few_at_a_time(spark):
+    import pyarrow as pa
+
+    from nestload.settings import apply_recommended_conf
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": pa.array([batch.nbytes], pa.int64())})
+
+    apply_recommended_conf(spark)
+    bodies = spark.range(0, 40, 1, 1).selectExpr("repeat('x', 1000000) AS body")
+    found = [r.size for r in bodies.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 40_000_000 and max(found) < 10_000_000
