@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from nestload.sources.responses import MAX_ATTEMPTS
 
-CHUNK_CHARS = 1 << 25  # a task hands its responses on when their bodies reach this length
+CHUNK_CHARS = 1 << 22  # a task hands its responses on when their bodies reach this length
 FETCH_SCHEMA = "request_id bigint, attempts int, status int, body string"
 
 Transport = Callable[[Mapping[str, Any], int], tuple]
