@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -143,21 +144,34 @@ def write_batches(
     """Write every batch that has rows to a table of its own; an empty one gets neither table nor files.
 
     ``batches`` are the planned values of ``batch_columns``, a name and a date.  One
-    aggregate finds the batches with rows.  Returns one row per planned batch: its
-    columns, ``rows`` and ``written``.
+    aggregate finds the batches with rows and one pass over the rows writes all of them.
+    Returns one row per planned batch: its columns, ``rows`` and ``written``.
     """
     name_col, date_col = batch_columns
     counts = {(r[0], r[1]): r[2] for r in rows.groupBy(*batch_columns).agg(F.count(F.lit(1))).collect()}
     tables.ensure_namespace(spark, namespace, root)
 
+    names = {batch: f"{batch[0].replace('-', '_')}_{batch[1]:%Y_%m_%d}" for batch in batches}
+    filled = [batch for batch in batches if counts.get(batch)]
+    fs, base = versions.file_system(spark, root)
+    parts = f"{base.toString()}/.parts-{uuid.uuid4().hex[:12]}"
+    if filled:
+        numbers = spark.createDataFrame([(*batch, i) for i, batch in enumerate(filled)], f"{name_col} string, {date_col} date, _batch int")
+        own = rows.join(F.broadcast(numbers), [name_col, date_col]).select(*rows.columns, "_batch")
+        own.hint("rebalance", "_batch").write.partitionBy("_batch").parquet(parts)
+
     def write(batch: tuple) -> tuple:
-        name, day = batch
-        table = f"{name.replace('-', '_')}_{day:%Y_%m_%d}"
+        table = tables.qualified(namespace, names[batch])
         if counts.get(batch):
-            own = rows.where((F.col(name_col) == F.lit(name)) & (F.col(date_col) == F.lit(day)))
-            tables.create_table(spark, namespace, table, own, f"{root}/{table}", namespace_location=root)
-        return (*batch, counts.get(batch, 0), tables.table_exists(spark, tables.qualified(namespace, table)))
+            _, target = versions.file_system(spark, f"{base.toString()}/{names[batch]}")
+            if fs.exists(target):
+                raise ValueError(f"{target.toString()} exists")
+            fs.rename(versions.file_system(spark, f"{parts}/_batch={filled.index(batch)}")[1], target)
+            spark.catalog.createTable(table, path=target.toString(), source="parquet", schema=rows.schema)
+        return (*batch, counts.get(batch, 0), tables.table_exists(spark, table))
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         report = list(pool.map(write, batches))
+    if filled:
+        fs.delete(versions.file_system(spark, parts)[1], True)
     return spark.createDataFrame(report, f"{name_col} string, {date_col} date, rows bigint, written boolean")

@@ -64,6 +64,24 @@ def test_an_empty_batch_gets_neither_table_nor_files(spark):
     assert not tables.table_exists(spark, f"`{namespace}`.`list_sold_2022_04_01`")
 
 
+def test_each_batch_is_written_in_one_pass_over_the_rows(spark):
+    namespace, root = _place(spark, "batches-pass")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    days = spark.range(10).selectExpr("'list-sold' AS feed", "date_add(DATE'2022-04-01', cast(id AS int)) AS batch_date")
+    planned = [("list-sold", dt.date(2022, 4, day)) for day in range(1, 12)]
+    report = staging.write_batches(
+        spark, days.mapInArrow(counted, days.schema), planned, ("feed", "batch_date"), namespace, root).collect()
+    assert [r.rows for r in report] == [1] * 10 + [0]
+    assert spark.table(f"`{namespace}`.`list_sold_2022_04_03`").collect() == [("list-sold", dt.date(2022, 4, 3))]
+    assert read.value <= 30
+
+
 def test_executors_are_lent_to_the_new_process_and_asked_back():
     from types import SimpleNamespace
 
