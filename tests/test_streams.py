@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from nestload.streaming import listing_dedupe, response_stream
+from nestload.streaming import listing_dedupe, response_stream, staging_stream
 
 
 def test_repeats_far_apart_are_one_delivery(spark, tmp_path):
@@ -34,3 +34,20 @@ def test_a_late_lower_attempt_replaces_records_and_quarantine(spark, tmp_path):
         response_stream.process_response_batch(spark, batch, requests, paths)
         assert response_stream.stream_records(spark, paths).count() == records
         assert sum(r.n_items for r in response_stream.quarantine_counts(spark, paths).collect()) == faults
+
+
+def test_each_staging_table_reads_only_its_columns_of_a_micro_batch(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([("p", 1, "x" * 50), ("q", 2, "y" * 50)], "property_id string, price bigint, thumbnail string")
+    source = str(tmp_path / "new [1] 50% {a}")
+    rows.write.parquet(source)
+    plans, found = [], []
+
+    def load(session, listings, namespace, root):
+        plans.append(listings.select("price")._jdf.queryExecution().executedPlan().toString())
+        found.extend(tuple(r) for r in listings.collect())
+
+    monkeypatch.setattr(staging_stream, "load_staging", load)
+    pattern = source.replace("[", "\\[").replace("]", "\\]").replace("{", "\\{").replace("}", "\\}")
+    staging_stream.start_staging_stream(spark, pattern, rows.schema, str(tmp_path / "checkpoint"), "unused", "unused").awaitTermination()
+    assert sorted(found) == sorted(tuple(r) for r in rows.collect())
+    assert len(plans) == 1 and "ReadSchema: struct<price:bigint>" in plans[0]
