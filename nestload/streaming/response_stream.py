@@ -1,8 +1,8 @@
 """API responses as a stream: accept, preprocess and quarantine payloads as they arrive.
 
-Responses may arrive late and out of attempt order, so the accepted response
-of a request (its lowest attempt within the limit with status 200) is kept as
-keyed state; whenever it changes, that request's records, preprocessed
+Responses may arrive late and out of attempt order, so the accepted attempt
+of a request (the lowest within the limit with status 200) is kept as
+keyed state, without its body; whenever it changes, that request's records, preprocessed
 envelope and quarantined items are replaced.  The final state equals the batch
 result whatever the micro-batch boundaries, and a restart resumes from the
 checkpoint without loss or duplicates.
@@ -23,7 +23,7 @@ from nestload.sources.raw_zone import land_payloads
 from nestload.sources.responses import MAX_ATTEMPTS
 from nestload.streaming import keyed_state
 
-ACCEPTED_DDL = "request_id bigint, attempt int, body string, endpoint string, batch_date date"
+ACCEPTED_DDL = "request_id bigint, attempt int, endpoint string, batch_date date"
 RECORDS_DDL = (
     "request_id bigint, pos int, property_id string, last_update_ts timestamp_ntz, fingerprint bigint, "
     "endpoint string, batch_date date"
@@ -91,7 +91,7 @@ def process_response_batch(
         records = preprocess.kept_records(facts, keep).select(*StructType.fromDDL(RECORDS_DDL).fieldNames())
         records = records.unionByName(answered, allowMissingColumns=True)
         keyed_state.replace_keys(
-            spark, paths.records, StructType.fromDDL(RECORDS_DDL), records, ["request_id"], "batch_date"
+            spark, paths.records, StructType.fromDDL(RECORDS_DDL), records, ["request_id"], "batch_date", answered
         )
         land_payloads(preprocess.rewrapped_documents(facts, keep), paths.preprocessed)
     finally:

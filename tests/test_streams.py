@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 from nestload.streaming import listing_dedupe, response_stream, staging_stream
 
@@ -36,6 +37,29 @@ def test_a_late_lower_attempt_replaces_records_and_quarantine(spark, tmp_path):
         assert sum(r.n_items for r in response_stream.quarantine_counts(spark, paths).collect()) == faults
 
 
+def _damaged_date(folder):
+    """A date of a stream's state that cannot be read; the file is made up for the test."""
+    other = folder / "batch_date=2024-03-01"
+    other.mkdir(parents=True)
+    (other / "part-00000.parquet").write_text("not a Parquet file")
+
+
+def _answer(spark, paths, body):
+    requests = spark.createDataFrame([(1, "list-sold", dt.date(2024, 4, 1))], "request_id bigint, endpoint string, batch_date date")
+    batch = spark.createDataFrame([(1, 1, 200, json.dumps(body))], "request_id bigint, attempt int, status int, body string")
+    response_stream.process_response_batch(spark, batch, requests, paths)
+
+
+def test_accepted_state_has_no_bodies_and_only_its_own_dates_are_read(spark, tmp_path):
+    paths = response_stream.ResponseStreamPaths(str(tmp_path))
+    for state in ("accepted", "records"):
+        _damaged_date(tmp_path / state)
+    noise = random.Random(1).randbytes(200_000).hex()
+    _answer(spark, paths, {"properties": [{"property_id": "p", "last_update": "2024-04-01", "note": noise}]})
+    stored = [f.stat().st_size for f in (tmp_path / "accepted" / "batch_date=2024-04-01").glob("*.parquet")]
+    assert stored and sum(stored) < 20_000
+
+
 def test_each_staging_table_reads_only_its_columns_of_a_micro_batch(spark, tmp_path, monkeypatch):
     rows = spark.createDataFrame([("p", 1, "x" * 50), ("q", 2, "y" * 50)], "property_id string, price bigint, thumbnail string")
     source = str(tmp_path / "new [1] 50% {a}")
