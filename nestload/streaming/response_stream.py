@@ -99,13 +99,12 @@ def process_response_batch(
     split = ingest.split_good_and_quarantine(changed, model.listing_schema())
     q_schema = StructType.fromDDL(QUARANTINE_DDL)
     quarantine = split.quarantine.select(*q_schema.fieldNames()).unionByName(answered, allowMissingColumns=True)
-    keyed_state.replace_keys(spark, paths.quarantine, q_schema, quarantine, ["request_id"], "batch_date")
+    keyed_state.replace_keys(spark, paths.quarantine, q_schema, quarantine, ["request_id"], "batch_date", answered)
     # Running counts: recount only the batch dates this micro-batch touched.
     touched = changed.select("batch_date").distinct()
     counts = (
-        keyed_state.read_state(spark, paths.quarantine, q_schema, "batch_date")
+        keyed_state.read_partitions_of(spark, paths.quarantine, q_schema, "batch_date", touched)
         .where(F.col("reason").isNotNull())
-        .join(touched, "batch_date", "left_semi")
         .groupBy("batch_date", "reason")
         .agg(F.count(F.lit(1)).alias("n_items"))
     )

@@ -60,6 +60,14 @@ def test_accepted_state_has_no_bodies_and_only_its_own_dates_are_read(spark, tmp
     assert stored and sum(stored) < 20_000
 
 
+def test_quarantine_counts_read_only_the_dates_of_a_micro_batch(spark, tmp_path):
+    paths = response_stream.ResponseStreamPaths(str(tmp_path))
+    _damaged_date(tmp_path / "quarantine")
+    for _ in range(2):  # the micro-batch is replayed
+        _answer(spark, paths, {"properties": [{"property_id": "q", "last_update": "soon"}]})
+    assert [tuple(r) for r in response_stream.quarantine_counts(spark, paths).collect()] == [("bad_date", 1)]
+
+
 def test_each_staging_table_reads_only_its_columns_of_a_micro_batch(spark, tmp_path, monkeypatch):
     rows = spark.createDataFrame([("p", 1, "x" * 50), ("q", 2, "y" * 50)], "property_id string, price bigint, thumbnail string")
     source = str(tmp_path / "new [1] 50% {a}")
