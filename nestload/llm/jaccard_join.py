@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,22 +40,45 @@ DRAWS = 1 << 31
 PAIRWISE_OUTSIDE = 512
 CHUNK_SHINGLES = 1 << 20
 COMMON_SHINGLES = 1 << 19
-MEMO_WORDS = 1 << 17
+SEEN_SETS = 1 << 17
 BLOCK_BYTES = 1 << 20
 PROFILE = 128  # classes of shingles that a set's profile counts
 MARKS = 1 << 24
+LONG_WORD = 64  # bytes; longer words are hashed one by one
+
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 # Odd multipliers for the words of a shingle in order, and of the final mixing.
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MEMO_WORDS:
-            self.clear()
-        self[word] = number = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True)
-        return number
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    numbers = (numbers ^ (numbers >> np.uint64(30))) * _MIX[0]
+    numbers = (numbers ^ (numbers >> np.uint64(27))) * _MIX[1]
+    return numbers ^ (numbers >> np.uint64(31))
+
+
+def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The place and the 64-bit hash of every word of a text, hashed eight bytes at a time for all words together."""
+    padded = text + bytes(8)
+    inside = ~_SPACE[np.frombuffer(text, dtype=np.uint8)]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(text) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    hashes = _mixed(lengths.astype(np.uint64))
+    some = np.arange(len(starts))
+    for first in range(0, LONG_WORD, 8):
+        some = some[lengths[some] > first]
+        if not len(some):
+            break
+        piece = eights[starts[some] + first] & _FIRST_BYTES[np.minimum(lengths[some] - first, 8)]
+        hashes[some] = _mixed(hashes[some] ^ piece)
+    for i in np.flatnonzero(lengths > LONG_WORD):
+        word = text[starts[i]:starts[i] + lengths[i]]
+        hashes[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+    return starts, hashes
 
 
 def _shingles(words: np.ndarray, span: int) -> np.ndarray:
@@ -64,12 +86,10 @@ def _shingles(words: np.ndarray, span: int) -> np.ndarray:
     total = words[:len(words) - span + 1] * _PLACES[0] + np.uint64(span)
     for i in range(1, span):
         total += words[i:len(words) - span + 1 + i] * _PLACES[i]
-    total = (total ^ (total >> np.uint64(30))) * _MIX[0]
-    total = (total ^ (total >> np.uint64(27))) * _MIX[1]
-    return total ^ (total >> np.uint64(31))
+    return _mixed(total)
 
 
-def shingle_sets(texts: pa.Array, memo: _WordHashes) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct shingles.
 
     A text of fewer words than a shingle is one shingle; one without words has none.
@@ -78,22 +98,21 @@ def shingle_sets(texts: pa.Array, memo: _WordHashes) -> Iterator[np.ndarray]:
     """
     at = 0
     while at < len(texts):
-        block, size = [], 0
+        block, ends, size = [], [], 0
         while at < len(texts) and (not block or size < BLOCK_BYTES):
-            text = texts[at].as_py() or b""
-            block.append(text.lower().split())
-            size += len(text)
+            block.append(texts[at].as_py() or b"")
+            size += len(block[-1]) + 1
+            ends.append(size)
             at += 1
-        hashes = np.fromiter(chain.from_iterable(map(memo.__getitem__, w) for w in block), dtype=np.int64).view(np.uint64)
+        starts, hashes = _word_hashes(b"\n".join(block).lower())
         runs = _shingles(hashes, SHINGLE_WORDS) if len(hashes) >= SHINGLE_WORDS else hashes[:0]
         first = 0
-        for words in block:
-            last = first + len(words)
-            if len(words) >= SHINGLE_WORDS:
+        for last in np.searchsorted(starts, ends).tolist():
+            if last - first >= SHINGLE_WORDS:
                 found = np.sort(runs[first:last - SHINGLE_WORDS + 1])
                 yield found[np.append(True, found[1:] != found[:-1])]
             else:
-                yield _shingles(hashes[first:last], len(words)) if words else hashes[:0]
+                yield _shingles(hashes[first:last], last - first) if last > first else hashes[:0]
             first = last
 
 
@@ -112,7 +131,7 @@ def _summaries(docs: DataFrame) -> DataFrame:
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, chunk, size = _WordHashes(), {}, 0
+        chunk, size = {}, 0
 
         def shared() -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(list(chunk.values())), return_counts=True)
@@ -126,7 +145,7 @@ def _summaries(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             sets, counts, profiles = [], [], []
-            for shingles in shingle_sets(batch.column(1), memo):
+            for shingles in shingle_sets(batch.column(1)):
                 sets.append(_set_id(shingles))
                 counts.append(len(shingles))
                 profiles.append(np.minimum(np.bincount((shingles % PROFILE).astype(np.int64), minlength=PROFILE), 127).astype(np.int8))
@@ -157,14 +176,14 @@ def _regions(docs: DataFrame, common: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def first_quarter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, frequent, seen = _WordHashes(), shared.value, set()
+        frequent, seen = shared.value, set()
         for batch in batches:
             keys, sets, sizes, rests = [], [], [], []
-            for shingles in shingle_sets(batch.column(0), memo):
+            for shingles in shingle_sets(batch.column(0)):
                 set_id = _set_id(shingles)
                 if not len(shingles) or set_id in seen:
                     continue
-                if len(seen) >= MEMO_WORDS:
+                if len(seen) >= SEEN_SETS:
                     seen.clear()
                 seen.add(set_id)
                 n = len(shingles)
@@ -204,12 +223,11 @@ def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _WordHashes()
         for batch in batches:
             mark = batch.column(0).to_numpy()
             marked = np.flatnonzero(shared.value[mark // 32] >> (mark % 32).astype(np.uint32) & 1)
             for i in range(0, len(marked), 250):
-                made = list(shingle_sets(batch.column(1).take(pa.array(marked[i:i + 250])), memo))
+                made = list(shingle_sets(batch.column(1).take(pa.array(marked[i:i + 250]))))
                 yield pa.RecordBatch.from_pydict({
                     "set_id": pa.array([_set_id(x) for x in made], pa.int64()),
                     "shingles": pa.array([x.view(np.int64) for x in made], pa.list_(pa.int64())),

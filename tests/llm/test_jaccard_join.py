@@ -1,8 +1,9 @@
 import re
 
+import pyarrow as pa
 import pytest
 
-from nestload.llm.jaccard_join import connected_components, near_duplicate_groups
+from nestload.llm.jaccard_join import connected_components, near_duplicate_groups, shingle_sets
 from tests.llm.rows import DOC_SCHEMA, corpora
 
 
@@ -68,3 +69,19 @@ def test_many_unlike_documents_around_one_passage_take_few_levels(spark, monkeyp
     found = near_duplicate_groups(spark.createDataFrame(rows, DOC_SCHEMA))
     assert sorted(map(tuple, found.collect())) == expected([r[:2] for r in rows])
     assert len(levels) <= 6
+
+
+def test_words_hashed_together_are_told_apart_like_single_words():
+    # Lengths around the eight bytes read at a time and around the longest word read so; made-up texts.
+    words = [b"x" * n + end for n in (1, 7, 8, 9, 15, 16, 17, 63, 64, 65, 900) for end in (b"", b"\0", b"y", b"\xc3\xa9", b"\x85")]
+    texts = [b"", b" \t\v", *words, b"A b\fC d e\r\nf", b" ".join(words), b"a b c d e f a b c d e"]
+    found = list(shingle_sets(pa.array([*texts, None], pa.binary())))
+
+    def plain(text):
+        cut = text.lower().split()
+        return {tuple(cut[i:i + 5]) for i in range(max(len(cut) - 4, min(len(cut), 1)))}
+
+    assert [len(s) for s in found] == [len(plain(t)) for t in texts] + [0]
+    assert len({s[0] for s in found[2:2 + len(words)]}) == len(set(words))
+    alone = [next(shingle_sets(pa.array([t], pa.binary()))) for t in texts]
+    assert all((a == b).all() for a, b in zip(alone, found))
