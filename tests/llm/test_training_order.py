@@ -1,10 +1,12 @@
 import os
+import random
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
-from nestload.llm.training_order import SPLIT, Encoder, default_vocabulary, load_ranks, permuted, training_order
+from nestload.llm.training_order import SPLIT, Encoder, default_vocabulary, load_ranks, permuted, sequences, training_order
 from tests.llm.rows import corpora
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary files")
@@ -24,6 +26,38 @@ def test_remembered_words_give_the_same_ids():
         assert list(encoder.ids(text)) == plain.encode_ordinary(text), repr(text)
 
 
+def test_texts_encoded_together_give_the_ids_of_each():
+    ranks, draw = load_ranks(default_vocabulary()), random.Random(1)
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    signs = [*"ab S'lt12.,!_ \n\t\r\x1c\x00éàßжт中😀", "\x85", "\xa0", "\u2003", "\u2028", "\u3000", "\u0301", "'ll", " the", " \n", "  "]
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 15))) for _ in range(5000)]
+    expected = [i for text in texts for i in [*plain.encode_ordinary(text), len(ranks)]]
+    assert Encoder(ranks).marked_ids([text.encode() for text in texts]).tolist() == expected
+
+
+def test_repeated_words_are_encoded_once():
+    encoder, encoded = Encoder(load_ranks(default_vocabulary())), []
+
+    class Watched:
+        def __getattr__(self, name, real=encoder.encoding):
+            return lambda text, **options: encoded.append(text) or getattr(real, name)(text, **options)
+
+    encoder.encoding = Watched()
+    ids = encoder.marked_ids([b"So many words, and more words; many more."] * 1000)
+    assert len(ids) > 10_000 and sum(map(len, encoded)) < 1000
+
+
+def test_texts_of_many_megabytes_are_packed_without_a_gap(spark):
+    ranks, words = load_ranks(default_vocabulary()), "Some words, "
+    docs = spark.range(0, 3, 1, 1).select(F.repeat(F.lit(words), 400_000).alias("text"))
+    rows = sequences(docs, ranks, 1000).orderBy("ordinal").collect()
+    assert [r["ordinal"] for r in rows] == list(range(len(rows)))
+    text = np.append(Encoder(ranks).ids(words * 400_000), len(ranks))
+    stream = np.frombuffer(b"".join(r["tokens"] for r in rows), np.uint16)
+    assert np.array_equal(stream[:3 * len(text)], np.tile(text, 3)) and set(stream[3 * len(text):]) <= {len(ranks)}
+    assert len(stream) - 3 * len(text) < 1000
+
+
 def test_round_trip(spark):
     ranks = load_ranks(default_vocabulary())
     plain, end = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), len(ranks)
